@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from storeroll.functions.nested import ordered_collect
 from storeroll.schemas import SOURCE_FILES
 
-ZERO_BYTES = F.lit(0).cast("decimal(38,0)")
+def zero_bytes():
+    """A decimal(38,0) zero, the byte total of a fileset without sized files."""
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def linked_entries(entries: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def file_members(entries: DataFrame, files: DataFrame) -> DataFrame:
 
 def summed_bytes(col) -> F.Column:
     """Sum of byte sizes without overflow: decimal(38,0), 0 when all are null."""
-    return F.coalesce(F.sum(col.cast("decimal(28,0)")).cast("decimal(38,0)"), ZERO_BYTES)
+    return F.coalesce(F.sum(col.cast("decimal(28,0)")).cast("decimal(38,0)"), zero_bytes())
 
 
 def file_totals(members: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from storeroll.plans.diagnostics import existing_members
 from storeroll.plans.inventory import file_members_of, fileset_totals, location_rows_of
 from storeroll.sources.tables import SourceTables, load_sources
 
-ZERO = F.lit(0).cast("bigint")
+def zero():
+    return F.lit(0).cast("bigint")
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps every
 # estimate well within 5% of the exact count (five standard deviations).
@@ -47,15 +48,15 @@ def measures(src: SourceTables) -> DataFrame:
         "group_id",
         "group_name",
         "imported_at",
-        F.coalesce("source_file_count", ZERO).alias("source_file_count"),
-        F.coalesce("image_count", ZERO).alias("image_count"),
-        F.coalesce("uncontained_image_count", ZERO).alias("uncontained_image_count"),
-        F.coalesce("total_bytes", files.ZERO_BYTES).alias("total_bytes"),
+        F.coalesce("source_file_count", zero()).alias("source_file_count"),
+        F.coalesce("image_count", zero()).alias("image_count"),
+        F.coalesce("uncontained_image_count", zero()).alias("uncontained_image_count"),
+        F.coalesce("total_bytes", files.zero_bytes()).alias("total_bytes"),
     )
 
 
 def _sum_bytes(col: str = "total_bytes"):
-    return F.coalesce(F.sum(col), files.ZERO_BYTES).cast("decimal(38,0)")
+    return F.coalesce(F.sum(col), files.zero_bytes()).cast("decimal(38,0)")
 
 
 # Selections of the inventory -----------------------------------------------------------
@@ -281,7 +282,7 @@ def top_files_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
         "originalfile_id",
         "name",
         "size",
-        F.coalesce("fileset_count", ZERO).alias("fileset_count"),
+        F.coalesce("fileset_count", zero()).alias("fileset_count"),
     )
 
 

@@ -63,7 +63,7 @@ def build_inventory(src: SourceTables) -> DataFrame:
         F.coalesce("source_file_count", zero).alias("source_file_count"),
         F.coalesce("image_count", zero).alias("image_count"),
         F.coalesce("uncontained_image_count", zero).alias("uncontained_image_count"),
-        F.coalesce("total_bytes", files.ZERO_BYTES).alias("total_bytes"),
+        F.coalesce("total_bytes", files.zero_bytes()).alias("total_bytes"),
         F.coalesce("source_files", F.array().cast(SOURCE_FILES)).alias("source_files"),
         F.coalesce("locations", F.array().cast(LOCATIONS)).alias("locations"),
     )
@@ -82,7 +82,7 @@ def file_summary(src: SourceTables) -> DataFrame:
             "owner_id",
             "username",
             F.coalesce("source_file_count", F.lit(0).cast("bigint")).alias("source_file_count"),
-            F.coalesce("total_bytes", files.ZERO_BYTES).alias("total_bytes"),
+            F.coalesce("total_bytes", files.zero_bytes()).alias("total_bytes"),
         )
     )
 
@@ -96,7 +96,7 @@ def fileset_totals(src: SourceTables) -> DataFrame:
         .select(
             "fileset_id",
             F.coalesce("source_file_count", F.lit(0).cast("bigint")).alias("source_file_count"),
-            F.coalesce("total_bytes", files.ZERO_BYTES).alias("total_bytes"),
+            F.coalesce("total_bytes", files.zero_bytes()).alias("total_bytes"),
         )
     )
 

@@ -1,0 +1,38 @@
+-- The five largest filesets of each group: plain SQL (DuckDB dialect) over the source tables, used to check the DataFrame plan.
+WITH members AS (
+    SELECT e.fileset AS fileset_id, e.originalfile AS originalfile_id,
+           min(e.clientpath) AS client_path, max(f.name) AS original_name, max(f.size) AS size_bytes
+    FROM filesetentry e JOIN originalfile f ON f.id = e.originalfile
+    WHERE e.originalfile IS NOT NULL
+    GROUP BY e.fileset, e.originalfile
+),
+file_totals AS (
+    SELECT fileset_id, count(*) AS source_file_count,
+           CAST(coalesce(sum(size_bytes), 0) AS DECIMAL(38,0)) AS total_bytes
+    FROM members GROUP BY fileset_id
+),
+image_part AS (
+    SELECT i.fileset AS fileset_id, count(*) AS image_count,
+           count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM datasetimagelink l WHERE l.child = i.id)) AS uncontained_image_count
+    FROM image i WHERE i.fileset IS NOT NULL GROUP BY i.fileset
+),
+attributed AS (
+    SELECT fs.id AS fileset_id, fs.owner_id, u.omename AS username, u.firstname, u.lastname,
+           fs.group_id, g.name AS group_name, ev.time AS imported_at
+    FROM fileset fs
+    LEFT JOIN experimenter u ON u.id = fs.owner_id
+    LEFT JOIN experimentergroup g ON g.id = fs.group_id
+    LEFT JOIN event_log ev ON ev.id = fs.creation_id
+),
+measures AS (
+    SELECT a.*, coalesce(ft.source_file_count, 0) AS source_file_count,
+           coalesce(ip.image_count, 0) AS image_count,
+           coalesce(ip.uncontained_image_count, 0) AS uncontained_image_count,
+           coalesce(ft.total_bytes, CAST(0 AS DECIMAL(38,0))) AS total_bytes
+    FROM attributed a
+    LEFT JOIN file_totals ft ON ft.fileset_id = a.fileset_id
+    LEFT JOIN image_part ip ON ip.fileset_id = a.fileset_id
+),
+ranked AS (SELECT group_id, CAST(row_number() OVER (PARTITION BY group_id ORDER BY total_bytes DESC, fileset_id) AS INTEGER) AS rank,
+                  fileset_id, group_name, username, total_bytes FROM measures)
+SELECT * FROM ranked WHERE rank <= 5

@@ -1,0 +1,11 @@
+-- Existing filesets with member files of unknown size: plain SQL (DuckDB dialect) over the source tables, used to check the DataFrame plan.
+WITH members AS (
+    SELECT e.fileset AS fileset_id, e.originalfile AS originalfile_id,
+           min(e.clientpath) AS client_path, max(f.name) AS original_name, max(f.size) AS size_bytes
+    FROM filesetentry e JOIN originalfile f ON f.id = e.originalfile
+    WHERE e.originalfile IS NOT NULL
+    GROUP BY e.fileset, e.originalfile
+),
+existing_members AS (SELECT * FROM members WHERE fileset_id IN (SELECT id FROM fileset))
+SELECT fileset_id, count(*) FILTER (WHERE size_bytes IS NULL) AS files_without_size, count(*) AS source_file_count
+FROM existing_members GROUP BY fileset_id HAVING count(*) FILTER (WHERE size_bytes IS NULL) > 0

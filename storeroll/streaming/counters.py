@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroll.operators.files import ZERO_BYTES
+from storeroll.operators.files import zero_bytes
 from storeroll.schemas import SOURCE_SCHEMAS
 from storeroll.sources import fs
 
@@ -106,7 +106,7 @@ def file_totals_updates(entries: DataFrame, files: DataFrame) -> DataFrame:
             F.count("_file").alias("source_file_count"),
             F.sum(F.col("size").cast("decimal(28,0)")).alias("_bytes"),
         )
-        .select("fileset_id", "source_file_count", F.coalesce(F.col("_bytes").cast("decimal(38,0)"), ZERO_BYTES).alias("total_bytes"))
+        .select("fileset_id", "source_file_count", F.coalesce(F.col("_bytes").cast("decimal(38,0)"), zero_bytes()).alias("total_bytes"))
     )
 
 
