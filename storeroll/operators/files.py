@@ -7,12 +7,15 @@ non-null client path (binary order, so 'B' sorts before 'a') stands for the
 pair.  A file listed by two filesets counts in both, so totals are
 attributed bytes rather than bytes on disk.
 
-Plan shape: the entries and the files are both shuffled on the file id for
-the join, and the pair aggregation reuses that partitioning (hash
-partitioning on the file id already clusters every pair), so member files
-cost one exchange of each input.  The per-fileset totals then shuffle once
-on the fileset id after a map-side partial aggregation, which keeps even the
-largest import down to one partial row per map task.
+Plan shape: entries are first reduced to one row per (fileset, file) pair,
+with a map-side partial aggregation that drops repeats before anything is
+shuffled; hashing on the pair spreads even the largest import over every
+task.  Only then is the file table joined on the file id, so the name and
+size are looked up once per pair and never aggregated; if one file were
+listed by a large share of the filesets, adaptive execution splits that
+join partition.  The per-fileset totals then shuffle once on the fileset id
+after another partial aggregation, which keeps the largest import down to
+one partial row per map task.
 """
 
 from __future__ import annotations
@@ -43,16 +46,12 @@ def file_members(entries: DataFrame, files: DataFrame) -> DataFrame:
     Columns: fileset_id, originalfile_id, client_path, original_name,
     size_bytes.  The fileset itself need not exist.
     """
-    stored = files.select(F.col("id").alias("originalfile_id"), "name", "size")
-    return (
-        linked_entries(entries)
-        .join(stored, "originalfile_id", "inner")
-        .groupBy("fileset_id", "originalfile_id")
-        .agg(
-            F.min("clientpath").alias("client_path"),
-            F.max("name").alias("original_name"),
-            F.max("size").alias("size_bytes"),
-        )
+    stored = files.select(
+        F.col("id").alias("originalfile_id"), F.col("name").alias("original_name"), F.col("size").alias("size_bytes")
+    )
+    pairs = linked_entries(entries).groupBy("fileset_id", "originalfile_id").agg(F.min("clientpath").alias("client_path"))
+    return pairs.join(stored, "originalfile_id", "inner").select(
+        "fileset_id", "originalfile_id", "client_path", "original_name", "size_bytes"
     )
 
 
