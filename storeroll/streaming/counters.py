@@ -49,7 +49,7 @@ def read_table_stream(spark: SparkSession, path: str, table: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = path.rstrip("/")
-    if not fs.is_dir(spark, path) and "/" in path:
+    if not any(ch in path for ch in "*?[") and not fs.is_dir(spark, path) and "/" in path:
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
