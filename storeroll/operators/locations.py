@@ -2,7 +2,7 @@
 
 A fileset is located in a dataset when one of its images is linked to that
 dataset and the dataset exists.  Each (fileset, dataset) pair is made
-distinct *before* the project links are joined, so a fileset with many
+distinct *before* the dataset and project links are joined, so a fileset with many
 images in one dataset meets that dataset's project links once.  Project
 fields come from the project table: a dataset with no project link, or only
 links to missing projects, yields one path with null project fields, which
@@ -20,17 +20,21 @@ from storeroll.schemas import LOCATIONS
 
 
 def fileset_datasets(images: DataFrame, links: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Distinct (fileset_id, dataset_id, dataset_name) over links to existing datasets."""
-    placed = filed_images(images).join(
-        links.select(F.col("child").alias("image_id"), F.col("parent").alias("dataset_id")),
-        "image_id",
-        "inner",
-    )
-    return (
-        placed.join(datasets.select(F.col("id").alias("dataset_id"), F.col("name").alias("dataset_name")), "dataset_id")
-        .select("fileset_id", "dataset_id", "dataset_name")
+    """Distinct (fileset_id, dataset_id, dataset_name) over links to existing datasets.
+
+    The (fileset, dataset) pairs are made distinct first, with a map-side
+    partial aggregation, and only then meet the dataset table: a dataset
+    holding a large share of all links arrives at that join as one row per
+    fileset rather than one row per link.
+    """
+    pairs = (
+        filed_images(images)
+        .join(links.select(F.col("child").alias("image_id"), F.col("parent").alias("dataset_id")), "image_id", "inner")
+        .select("fileset_id", "dataset_id")
         .distinct()
     )
+    names = datasets.select(F.col("id").alias("dataset_id"), F.col("name").alias("dataset_name"))
+    return pairs.join(names, "dataset_id").select("fileset_id", "dataset_id", "dataset_name")
 
 
 def location_rows(
