@@ -41,26 +41,48 @@ SCOPES = ("owner_id", "group_id")
 METRICS = ("total_bytes", "source_file_count")
 
 
-def _log_value(metric: str):
-    return F.log10(F.greatest(F.col(metric).cast("double"), F.lit(0.0)) + F.lit(1.0))
-
-
-def _attach(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Join per-scope statistics onto rows, a null scope matching the null scope."""
-    stats = stats.withColumnRenamed("_scope", "_stats_scope")
-    return rows.join(stats, rows["_scope"].eqNullSafe(stats["_stats_scope"])).drop("_stats_scope")
+def _attach(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-scope statistics onto rows; a null scope value matches the null scope."""
+    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
+    return rows.join(renamed, cond).drop(*[f"_s_{k}" for k in keys])
+
+
+def stacked_values(m: DataFrame) -> DataFrame:
+    """One row per (fileset, scope, metric) with a positive value, on the log scale."""
+    combos = F.array(
+        *[
+            F.struct(
+                F.lit(scope.removesuffix("_id")).alias("scope"),
+                F.col(scope).alias("scope_value"),
+                F.lit(metric).alias("metric"),
+                F.col(metric).cast("double").alias("raw"),
+            )
+            for scope in SCOPES
+            for metric in METRICS
+        ]
+    )
+    return (
+        m.select("fileset_id", "owner_id", "group_id", F.explode(combos).alias("c"))
+        .select("fileset_id", "owner_id", "group_id", "c.scope", "c.scope_value", "c.metric", "c.raw")
+        .where(F.col("raw") > 0)
+        .select(
+            "fileset_id", "owner_id", "group_id", "scope", "scope_value", "metric",
+            F.log10(F.col("raw") + F.lit(1.0)).alias("x"),
+        )
+    )
 
 
-def outliers(m: DataFrame, scope: str, metric: str) -> DataFrame:
-    scored = m.where(F.col(metric) > 0).select(
-        "fileset_id", "owner_id", "group_id", F.col(scope).alias("_scope"), _log_value(metric).alias("x")
-    )
-    centre = scored.groupBy("_scope").agg(
+def outliers(m: DataFrame) -> DataFrame:
+    """Modified z-scores of every (scope, metric) in one pass of two aggregations."""
+    keys = ["scope", "scope_value", "metric"]
+    values = stacked_values(m)
+    centre = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, ACCURACY).alias("median")
     )
-    centred = _attach(scored, centre).withColumn("dev", F.abs(F.col("x") - F.col("median")))
-    spread = centred.groupBy("_scope").agg(F.percentile_approx("dev", 0.5, ACCURACY).alias("mad"))
-    joined = _attach(centred, spread)
+    centred = _attach(values, centre, keys).withColumn("dev", F.abs(F.col("x") - F.col("median")))
+    spread = centred.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, ACCURACY).alias("mad"))
+    joined = _attach(centred, spread, keys)
     score = F.lit(0.6745) * (F.col("x") - F.col("median")) / F.greatest(F.col("mad"), F.lit(MIN_SPREAD))
     return (
         joined.where(F.col("n") >= MIN_SCOPE_SIZE)
@@ -68,9 +90,9 @@ def outliers(m: DataFrame, scope: str, metric: str) -> DataFrame:
             "fileset_id",
             "owner_id",
             "group_id",
-            F.lit(scope.removesuffix("_id")).alias("scope"),
+            "scope",
             F.lit("outlier").alias("finding"),
-            F.lit(metric).alias("metric"),
+            "metric",
             F.col("x").alias("value"),
             F.col("median").alias("typical"),
             score.alias("score"),
@@ -101,11 +123,7 @@ def repeated_imports(m: DataFrame) -> DataFrame:
 
 
 def size_anomalies(m: DataFrame) -> DataFrame:
-    out = repeated_imports(m)
-    for scope in SCOPES:
-        for metric in METRICS:
-            out = out.unionByName(outliers(m, scope, metric))
-    return out
+    return repeated_imports(m).unionByName(outliers(m))
 
 
 def fileset_size_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,5 +131,5 @@ def fileset_size_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     m = measures(load_sources(spark, source_dir)).select(
         "fileset_id", "owner_id", "group_id", "source_file_count", "total_bytes"
     )
-    # Five findings read the same measures: compute them once.
+    # Both findings read the same measures: compute them once.
     return size_anomalies(reliable_checkpoint(m, spark))
