@@ -146,3 +146,19 @@ def test_registered_sync_jobs_keep_laws(spark, small_dir, job):
     for r in rows:
         if r["fileset_id"] in inventory_ids:
             assert r["last_seen_at"] == last and r["deleted_at"] is None
+
+
+def test_failed_write_keeps_published_version(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "store"))
+    inventory = build_inventory(golden_sources(spark))
+    first = store.publish(merge.merge_catalog(inventory, prior_catalog(spark, inventory), T1))
+    before = sorted(map(str, store.read().collect()))
+    # A catalog whose computation fails part-way through the write.
+    broken = store.read().withColumn(
+        "username", F.when(F.col("fileset_id") == 4, F.raise_error(F.lit("lost task"))).otherwise(F.col("username"))
+    )
+    with pytest.raises(Exception):
+        store.publish(broken)
+    assert store.latest() == first
+    assert sorted(map(str, store.read().collect())) == before
+    assert store.publish(store.read()) == first + 2
