@@ -154,6 +154,22 @@ def storage_by_import_month(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def storage_by_owner_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filesets, files and attributed bytes per owner and calendar month of import.
+
+    The chargeback view of a period: one row per (owner_id, month) with at
+    least one import; a null owner and a null import month are groups of
+    their own.
+    """
+    m = measures(load_sources(spark, source_dir))
+    return m.groupBy("owner_id", _import_month().alias("month")).agg(
+        F.any_value("username").alias("username"),
+        F.count(F.lit(1)).alias("filesets"),
+        F.sum("source_file_count").cast("bigint").alias("source_files"),
+        _sum_bytes().alias("total_bytes"),
+    )
+
+
 def monthly_bytes(src: SourceTables) -> DataFrame:
     """(month, month_bytes) over filesets with a known import time."""
     m = measures(src).where(F.col("imported_at").isNotNull())

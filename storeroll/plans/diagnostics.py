@@ -102,7 +102,8 @@ def unattributed_filesets(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
 
     def marker(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return df.select(F.col("id").alias(key)).distinct().withColumn(flag, F.lit(True))
+        # ids are unique in their tables, so the marker join keeps one row per fileset
+        return df.select(F.col("id").alias(key), F.lit(True).alias(flag))
 
     joined = (
         src.fileset.select(F.col("id").alias("fileset_id"), "owner_id", "group_id", "creation_id")
