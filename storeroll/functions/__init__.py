@@ -1,6 +1,6 @@
 """Column expressions shared by the operators and reports."""
 
-from storeroll.functions.nested import json_list, ordered_collect, parse_json_list, records_json
+from storeroll.functions.nested import ordered_collect, parse_json_list, records_json
 from storeroll.functions.units import decimal_text, grouped_bytes, size_gb, size_mb
 from storeroll.functions.names import file_extension
 
@@ -8,7 +8,6 @@ __all__ = [
     "decimal_text",
     "file_extension",
     "grouped_bytes",
-    "json_list",
     "ordered_collect",
     "parse_json_list",
     "records_json",
