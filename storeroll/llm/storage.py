@@ -1,0 +1,42 @@
+"""Intermediate results that outlive the executors that made them."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storeroll.sources.fs import new_work_dir
+
+
+def stored(rows: DataFrame, kind: str) -> DataFrame:
+    """``rows`` written once to the cluster's shared folder and read from there."""
+    path = new_work_dir(rows.sparkSession, kind)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Marks:
+    """A set of 64-bit fingerprints as a table of BITS bits, however many there are.
+
+    A fingerprint that was added is always found. Others may be found too,
+    the more the fuller the table is, so use it only to choose what to look at
+    first or to leave out what can't matter.
+    """
+
+    BITS = 1 << 26
+
+    def __init__(self, fingerprints: DataFrame):
+        """``fingerprints`` has a bigint column ``hash``. At most BITS / 8 bytes reach the Spark driver."""
+        bit = F.pmod("hash", F.lit(self.BITS)) + 1
+        parts = fingerprints.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+        )
+        table = np.zeros(self.BITS // 8, np.uint8)
+        for part, bits in parts.collect():
+            table[(part - 1) * 4096 : part * 4096] = np.frombuffer(bytes(bits), np.uint8)
+        self._table = table
+
+    def found(self, fingerprints: np.ndarray) -> np.ndarray:
+        bits = fingerprints & np.uint64(self.BITS - 1)
+        return (self._table[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
