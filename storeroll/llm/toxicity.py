@@ -28,7 +28,8 @@ BEGINNINGS = (0, 3, 4, 5, 6)
 TELLING = 5
 #: Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 10_000
-STEPS = 3000
+STEPS = 2000
+RATE = 0.01
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +98,7 @@ def fit(rows: pa.RecordBatch) -> SeverityModel:
 
     The grades 1 to 3 of toxic texts are the thirds of these texts by how many
     telling features they have. Weights and thresholds minimise the summed
-    logistic loss of all grades, by gradient steps with a rate for each.
+    logistic loss of all grades, by gradient steps with momentum and a rate for each.
     """
     features = np.append(telling_features(rows), 0)  # a last one that no text has
     text, feature, value = _values(rows.column("text"), features)
@@ -107,18 +108,16 @@ def fit(rows: pa.RecordBatch) -> SeverityModel:
     above = np.stack([toxic, toxic & (uses > low), toxic & (uses > high)], 1)
 
     rate = np.clip(above.sum(0) / n, 1e-4, 1 - 1e-4)
-    weights, thresholds = np.zeros(len(features)), np.log(1 / rate - 1)
-    past, past_thresholds = np.full(len(features), 1e-12), np.full(3, 1e-12)
-    for _ in range(STEPS if rows.num_rows else 0):
+    fitted = np.r_[np.zeros(len(features)), np.log(1 / rate - 1)]
+    mean, square = np.zeros(len(fitted)), np.zeros(len(fitted))
+    for step in range(1, STEPS + 1 if rows.num_rows else 1):
+        weights, thresholds = fitted[:-3], fitted[-3:]
         scores = np.bincount(text, weights[feature] * value, minlength=n)
         errors = (_sigmoid(scores[:, None] - thresholds) - above) / n
-        slope = np.bincount(feature, errors.sum(1)[text] * value, minlength=len(features))
-        past += slope**2
-        weights -= 0.3 * slope / np.sqrt(past)
-        slope = -errors.sum(0)
-        past_thresholds += slope**2
-        thresholds = np.sort(thresholds - 0.1 * slope / np.sqrt(past_thresholds))
-    return SeverityModel(features, weights, thresholds)
+        slope = np.r_[np.bincount(feature, errors.sum(1)[text] * value, minlength=len(features)), -errors.sum(0)]
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        fitted -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
+    return SeverityModel(features, fitted[:-3], np.sort(fitted[-3:]))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
