@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from storeroll.sources.fs import reliable_checkpoint
 
-# Far above the O(log^2 n) rounds the algorithm needs for any graph that
-# fits in storage; reaching it means the input is not a graph of ids.
-MAX_ROUNDS = 200
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -68,12 +64,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(F.col("u") != F.col("v")).distinct(),
         spark,
     )
-    for _ in range(MAX_ROUNDS):
+    while not _settled(current):
         current = reliable_checkpoint(small_star(large_star(current)), spark)
-        if _settled(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     down = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     roots = down.select(F.col("component").alias("node"), "component").distinct()
     return down.unionByName(roots).distinct()

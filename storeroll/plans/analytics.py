@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeroll.functions.names import file_extension
-from storeroll.operators import attribution, files, images
+from storeroll.operators import files, images
 from storeroll.operators.files import summed_bytes
 from storeroll.plans.diagnostics import existing_members
 from storeroll.plans.inventory import file_members_of, fileset_totals, location_rows_of
@@ -32,25 +32,37 @@ SKETCH_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def measures(src: SourceTables) -> DataFrame:
-    """Inventory rows without the lists: attribution, counts and attributed bytes."""
-    totals = files.file_totals(file_members_of(src))
-    counts = images.image_counts(src.image, src.datasetimagelink)
-    joined = (
-        attribution.fileset_attribution(src.fileset, src.experimenter, src.experimentergroup, src.event_log)
-        .join(totals, "fileset_id", "left")
-        .join(counts, "fileset_id", "left")
+#: Where an attribute of a fileset is looked up: table, the fileset's column that names its row, and its column there.
+LOOKUPS = {
+    "username": ("experimenter", "owner_id", "omename"),
+    "group_name": ("experimentergroup", "group_id", "name"),
+    "imported_at": ("event_log", "creation_id", "time"),
+}
+
+
+def measures(src: SourceTables, *attributes: str) -> DataFrame:
+    """Filesets with owner and group ids, file count and attributed bytes, and the named attributes.
+
+    ``attributes`` are keys of LOOKUPS, image_count and
+    uncontained_image_count; tables that none of them needs are not read.
+    """
+    rows = src.fileset.withColumnRenamed("id", "fileset_id").join(
+        files.file_totals(file_members_of(src)), "fileset_id", "left"
     )
-    return joined.select(
+    for name in attributes:
+        if name in LOOKUPS:
+            table, key, column = LOOKUPS[name]
+            rows = rows.join(src[table].select(F.col("id").alias(key), F.col(column).alias(name)), key, "left")
+    counts = [name for name in attributes if name not in LOOKUPS]
+    if counts:
+        rows = rows.join(images.image_counts(src.image, src.datasetimagelink), "fileset_id", "left")
+    return rows.select(
         "fileset_id",
         "owner_id",
-        "username",
         "group_id",
-        "group_name",
-        "imported_at",
+        *(name for name in attributes if name in LOOKUPS),
         F.coalesce("source_file_count", zero()).alias("source_file_count"),
-        F.coalesce("image_count", zero()).alias("image_count"),
-        F.coalesce("uncontained_image_count", zero()).alias("uncontained_image_count"),
+        *(F.coalesce(name, zero()).alias(name) for name in counts),
         F.coalesce("total_bytes", files.zero_bytes()).alias("total_bytes"),
     )
 
@@ -64,7 +76,7 @@ def _sum_bytes(col: str = "total_bytes"):
 
 def empty_filesets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filesets with neither member files nor images."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "username", "imported_at", "image_count")
     return m.where((F.col("source_file_count") == 0) & (F.col("image_count") == 0)).select(
         "fileset_id", "owner_id", "username", "imported_at"
     )
@@ -72,7 +84,7 @@ def empty_filesets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filesets_without_images(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filesets that hold files but produced no image."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "image_count")
     return m.where((F.col("source_file_count") > 0) & (F.col("image_count") == 0)).select(
         "fileset_id", "source_file_count", "total_bytes"
     )
@@ -80,7 +92,7 @@ def filesets_without_images(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unplaced_filesets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filesets whose images all sit outside any dataset."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "image_count", "uncontained_image_count")
     return m.where(
         (F.col("image_count") > 0) & (F.col("uncontained_image_count") == F.col("image_count"))
     ).select("fileset_id", "image_count", "total_bytes")
@@ -91,7 +103,7 @@ def unplaced_filesets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storage_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributed storage, files and images per owner."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "username", "image_count")
     return m.groupBy("owner_id").agg(
         F.any_value("username").alias("username"),
         F.count(F.lit(1)).alias("filesets"),
@@ -103,7 +115,7 @@ def storage_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def storage_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributed storage per owning group, with its number of distinct owners."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "group_name")
     return m.groupBy("group_id").agg(
         F.any_value("group_name").alias("group_name"),
         F.count(F.lit(1)).alias("filesets"),
@@ -112,6 +124,17 @@ def storage_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def owner_group_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributed storage per pair of owner and group, to find data that sits in another group's quota."""
+    m = measures(load_sources(spark, source_dir), "username", "group_name")
+    return m.groupBy("owner_id", "group_id").agg(
+        F.any_value("username").alias("username"),
+        F.any_value("group_name").alias("group_name"),
+        F.count(F.lit(1)).alias("filesets"),
+        _sum_bytes().alias("total_bytes"),
+    )
+
+
 def _located(src: SourceTables, key: str, name: str) -> DataFrame:
     """Distinct (fileset, key, name) of existing filesets' locations, with their bytes."""
     rows = location_rows_of(src).select("fileset_id", key, name).distinct()
@@ -146,7 +169,7 @@ def _import_month():
 
 def storage_by_import_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filesets, files and attributed bytes per calendar month of import."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "imported_at")
     return m.groupBy(_import_month().alias("month")).agg(
         F.count(F.lit(1)).alias("filesets"),
         F.sum("source_file_count").cast("bigint").alias("source_files"),
@@ -161,7 +184,7 @@ def storage_by_owner_month(spark: SparkSession, source_dir: str) -> DataFrame:
     least one import; a null owner and a null import month are groups of
     their own.
     """
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "username", "imported_at")
     return m.groupBy("owner_id", _import_month().alias("month")).agg(
         F.any_value("username").alias("username"),
         F.count(F.lit(1)).alias("filesets"),
@@ -172,7 +195,7 @@ def storage_by_owner_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_bytes(src: SourceTables) -> DataFrame:
     """(month, month_bytes) over filesets with a known import time."""
-    m = measures(src).where(F.col("imported_at").isNotNull())
+    m = measures(src, "imported_at").where(F.col("imported_at").isNotNull())
     return m.groupBy(_import_month().alias("month")).agg(_sum_bytes().alias("month_bytes"))
 
 
@@ -201,7 +224,7 @@ def storage_growth_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     (n S_ky - S_k S_y) / (n S_kk - S_k^2) and intercept = (S_y - slope S_k) / n.
     """
     src = load_sources(spark, source_dir)
-    m = measures(src)
+    m = measures(src, "imported_at")
     bounds = m.where(F.col("imported_at").isNotNull()).agg(
         F.min(_import_month()).alias("first"), F.max(_import_month()).alias("last")
     ).first()
@@ -252,7 +275,7 @@ TOP_PER_GROUP = 5
 
 def top_filesets_by_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 largest filesets by attributed bytes."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "username", "group_name")
     order = [F.col("total_bytes").desc(), F.col("fileset_id").asc()]
     top = m.orderBy(*order).limit(TOP_FILESETS)
     return top.select(
@@ -267,7 +290,7 @@ def top_filesets_by_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_filesets_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest filesets of each owning group."""
-    m = measures(load_sources(spark, source_dir))
+    m = measures(load_sources(spark, source_dir), "username", "group_name")
     per_group = Window.partitionBy("group_id").orderBy(F.col("total_bytes").desc(), F.col("fileset_id").asc())
     return (
         m.select("group_id", "fileset_id", "group_name", "username", "total_bytes", F.row_number().over(per_group).alias("rank"))

@@ -1,135 +1,107 @@
 """Filesets whose size or file count is unusual for their owner or group.
 
-Two kinds of finding, one row each:
-
-* ``outlier``: the fileset's attributed bytes or file count lies far from
-  the typical value of its owner's (or group's) filesets.  Values are
-  compared on a log scale, log10(1 + x), since sizes span many orders of
-  magnitude, with the modified z-score of Iglewicz and Hoaglin:
-  0.6745 * (x - median) / MAD, flagged above 3.5.  The MAD is floored at
-  half a decade, so a scope whose filesets are nearly all alike (MAD near
-  0, say all single-file imports) only flags values more than about a
-  factor 400 away from its median.  Only filesets with a positive value are scored
-  (empty filesets have their own report).  Medians are approximate (a quantile sketch per
-  scope, merged across tasks), so a scope holding a third of all filesets
-  costs no more than any other; scopes with fewer than five filesets are
-  not scored.
-* ``repeated``: several filesets of one owner have the same non-zero file
-  count and non-zero byte total, the mark of an import run more than once.
-
-Output: fileset_id, owner_id, group_id, scope ('owner' or 'group'),
-finding ('outlier' or 'repeated'), metric ('total_bytes',
-'source_file_count' or 'files_and_bytes'), value, typical (the scope
-median on the log scale; the number of identical filesets for
-'repeated') and score (the modified z-score; null for 'repeated').
+Three kinds of finding, one row each:
+
+* ``large``, ``small``: the fileset's bytes or file count lies far from the
+  median of its owner's (or group's) filesets with a positive value. Values
+  are compared on a log scale with the modified z-score of Iglewicz and
+  Hoaglin, 0.6745 * (x - median) / MAD, flagged above 3.5. The MAD is at least
+  a quarter of a decade, so where filesets are nearly alike one must differ
+  about 20-fold. Every owner and group is scored, however few filesets it has.
+* ``repeated``: other filesets have the same non-zero file count and byte
+  total, the mark of an import that was run more than once.
+
+``value`` is the fileset's own number of bytes or files, ``typical`` the
+median of its owner or group, and ``score`` the z-score; for repeated imports
+``typical`` is the same value and ``score`` the number of filesets that have
+it. ``rank`` orders each kind of finding, the largest value first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeroll.plans.analytics import measures
-from storeroll.sources.fs import reliable_checkpoint
+from storeroll.sources.fs import stored
 from storeroll.sources.tables import load_sources
 
 THRESHOLD = 3.5
-MIN_SCOPE_SIZE = 5
-MIN_SPREAD = 0.5
+LEAST_SPREAD = 0.25
 ACCURACY = 10000
 SCOPES = ("owner_id", "group_id")
 METRICS = ("total_bytes", "source_file_count")
 
 
-def _attach(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-scope statistics onto rows; a null scope value matches the null scope."""
-    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
-    cond = [rows[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
-    return rows.join(renamed, cond).drop(*[f"_s_{k}" for k in keys])
-
-
-def stacked_values(m: DataFrame) -> DataFrame:
-    """One row per (fileset, scope, metric) with a positive value, on the log scale."""
-    combos = F.array(
-        *[
+def _values(m: DataFrame) -> DataFrame:
+    """One row per fileset, scope and metric with a positive value; x is its logarithm."""
+    combinations = F.array(
+        *(
             F.struct(
                 F.lit(scope.removesuffix("_id")).alias("scope"),
-                F.col(scope).alias("scope_value"),
+                F.coalesce(F.col(scope).cast("string"), F.lit("")).alias("holder"),
                 F.lit(metric).alias("metric"),
-                F.col(metric).cast("double").alias("raw"),
+                F.col(metric).cast("double").alias("value"),
             )
             for scope in SCOPES
             for metric in METRICS
-        ]
-    )
-    return (
-        m.select("fileset_id", "owner_id", "group_id", F.explode(combos).alias("c"))
-        .select("fileset_id", "owner_id", "group_id", "c.scope", "c.scope_value", "c.metric", "c.raw")
-        .where(F.col("raw") > 0)
-        .select(
-            "fileset_id", "owner_id", "group_id", "scope", "scope_value", "metric",
-            F.log10(F.col("raw") + F.lit(1.0)).alias("x"),
         )
     )
+    rows = m.select("fileset_id", "owner_id", "group_id", F.inline(combinations)).where("value > 0")
+    return rows.withColumn("x", F.log10("value"))
 
 
 def outliers(m: DataFrame) -> DataFrame:
-    """Modified z-scores of every (scope, metric) in one pass of two aggregations."""
-    keys = ["scope", "scope_value", "metric"]
-    values = stacked_values(m)
-    centre = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, ACCURACY).alias("median")
-    )
-    centred = _attach(values, centre, keys).withColumn("dev", F.abs(F.col("x") - F.col("median")))
-    spread = centred.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, ACCURACY).alias("mad"))
-    joined = _attach(centred, spread, keys)
-    score = F.lit(0.6745) * (F.col("x") - F.col("median")) / F.greatest(F.col("mad"), F.lit(MIN_SPREAD))
+    """The large and small findings."""
+    key = ["scope", "holder", "metric"]
+    values = _values(m)
+    centre = values.groupBy(*key).agg(F.percentile_approx("x", 0.5, ACCURACY).alias("median"))
+    values = values.join(centre, key)
+    deviation = F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, ACCURACY)
+    spread = values.groupBy(*key).agg(F.greatest(deviation, F.lit(LEAST_SPREAD)).alias("spread"))
+    score = F.lit(0.6745) * (F.col("x") - F.col("median")) / F.col("spread")
     return (
-        joined.where(F.col("n") >= MIN_SCOPE_SIZE)
+        values.join(spread, key)
+        .withColumn("score", score)
+        .where(F.abs("score") > THRESHOLD)
         .select(
             "fileset_id",
             "owner_id",
             "group_id",
+            F.when(F.col("score") > 0, "large").otherwise("small").alias("finding"),
             "scope",
-            F.lit("outlier").alias("finding"),
             "metric",
-            F.col("x").alias("value"),
-            F.col("median").alias("typical"),
-            score.alias("score"),
+            "value",
+            F.pow(F.lit(10.0), "median").alias("typical"),
+            "score",
         )
-        .where(F.abs(F.col("score")) > THRESHOLD)
     )
 
 
 def repeated_imports(m: DataFrame) -> DataFrame:
-    key = ["owner_id", "source_file_count", "total_bytes"]
-    same = (
-        m.where((F.col("source_file_count") > 0) & (F.col("total_bytes") > 0) & F.col("owner_id").isNotNull())
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
-    return m.join(same, key).select(
+    content = ["source_file_count", "total_bytes"]
+    same = m.where("source_file_count > 0 AND total_bytes > 0").groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
+    bytes_ = F.col("total_bytes").cast("double")
+    return m.join(same.where("copies > 1"), content).select(
         "fileset_id",
         "owner_id",
         "group_id",
-        F.lit("owner").alias("scope"),
         F.lit("repeated").alias("finding"),
-        F.lit("files_and_bytes").alias("metric"),
-        F.col("total_bytes").cast("double").alias("value"),
-        F.col("copies").cast("double").alias("typical"),
-        F.lit(None).cast("double").alias("score"),
+        F.lit("repository").alias("scope"),
+        F.lit("total_bytes").alias("metric"),
+        bytes_.alias("value"),
+        bytes_.alias("typical"),
+        F.col("copies").cast("double").alias("score"),
     )
 
 
 def size_anomalies(m: DataFrame) -> DataFrame:
-    return repeated_imports(m).unionByName(outliers(m))
+    found = repeated_imports(m).unionByName(outliers(m))
+    order = Window.partitionBy("finding", "scope", "metric").orderBy(F.col("value").desc(), "fileset_id")
+    return found.withColumn("rank", F.row_number().over(order))
 
 
 def fileset_size_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filesets unusually large or small for their owner or group, and repeated imports."""
-    m = measures(load_sources(spark, source_dir)).select(
-        "fileset_id", "owner_id", "group_id", "source_file_count", "total_bytes"
-    )
-    # Both findings read the same measures: compute them once.
-    return size_anomalies(reliable_checkpoint(m, spark))
+    # All findings read the same measures: compute them once.
+    return size_anomalies(stored(measures(load_sources(spark, source_dir)), "fileset-measures"))

@@ -152,27 +152,25 @@ def images_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropped_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fileset, entries the inventory ignores because their file is null or missing.
 
-    Entries with a null file never enter the join (all null keys would land
-    in one shuffle partition); only entries naming a file are checked
-    against the file ids.
+    Entries are counted per fileset and file first, so a file or a fileset
+    with very many rows meets the file ids as few.
     """
     src = load_sources(spark, source_dir)
-    entries = src.filesetentry.join(
-        _ids(src.fileset, "fileset"), "fileset", "left_semi"
-    ).select("fileset", "originalfile")
-    known = src.originalfile.select(F.col("id").alias("originalfile"), F.lit(True).alias("_known"))
-    nulls = entries.where(F.col("originalfile").isNull()).select(
-        "fileset", F.lit(1).alias("null_row"), F.lit(0).alias("missing_row")
-    )
-    named = (
-        entries.where(F.col("originalfile").isNotNull())
-        .join(known, "originalfile", "left")
-        .select("fileset", F.lit(0).alias("null_row"), F.when(F.col("_known").isNull(), 1).otherwise(0).alias("missing_row"))
+    entries = (
+        src.filesetentry.groupBy("fileset", "originalfile")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(_ids(src.fileset, "fileset"), "fileset", "left_semi")
     )
-    per_fileset = nulls.unionByName(named).groupBy("fileset").agg(
-        F.sum("null_row").cast("bigint").alias("null_file_rows"),
-        F.sum("missing_row").cast("bigint").alias("missing_file_rows"),
-        F.count(F.lit(1)).alias("entry_rows"),
+    known = src.originalfile.select(F.col("id").alias("originalfile"), F.lit(True).alias("_known"))
+    named = F.col("originalfile").isNotNull()
+    per_fileset = (
+        entries.join(known, "originalfile", "left")
+        .groupBy("fileset")
+        .agg(
+            F.coalesce(F.sum(F.when(~named, F.col("n"))), F.lit(0)).cast("bigint").alias("null_file_rows"),
+            F.coalesce(F.sum(F.when(named & F.col("_known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing_file_rows"),
+            F.sum("n").alias("entry_rows"),
+        )
     )
     return per_fileset.where((F.col("null_file_rows") + F.col("missing_file_rows")) > 0).select(
         F.col("fileset").alias("fileset_id"), "null_file_rows", "missing_file_rows", "entry_rows"
@@ -198,9 +196,7 @@ def shared_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored files that no entry names."""
     src = load_sources(spark, source_dir)
-    named = src.filesetentry.select(F.col("originalfile").alias("originalfile_id")).where(
-        F.col("originalfile_id").isNotNull()
-    )
+    named = linked_entries(src.filesetentry).select("originalfile_id").distinct()
     return src.originalfile.select(F.col("id").alias("originalfile_id"), "name", "size").join(
         named, "originalfile_id", "left_anti"
     )

@@ -88,3 +88,17 @@ CATALOG_TEXT = T.StructType([
     T.StructField(f.name, STRING, True) if f.name in ("source_files", "locations") else f
     for f in CATALOG.fields
 ])
+
+# All published versions of a catalog, one below the other; run_at names the version.
+CATALOG_VERSION = T.StructType([
+    T.StructField("id", LONG, False),
+    T.StructField("run_at", TS, False),
+    T.StructField("fileset_id", LONG, False),
+    T.StructField("owner_id", LONG, True),
+    T.StructField("group_id", LONG, True),
+    T.StructField("source_file_count", LONG, False),
+    T.StructField("total_bytes", BYTES, False),
+    T.StructField("first_seen_at", TS, False),
+    T.StructField("last_seen_at", TS, False),
+    T.StructField("deleted_at", TS, True),
+])

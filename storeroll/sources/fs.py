@@ -62,11 +62,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Job outputs that must survive the loss of an executor (checkpoints,
-    catalog versions, snapshots, stream state) live below it.  When the
-    setting is absent and Spark runs in local mode, a private temporary
-    folder is created and registered as the checkpoint folder; on a cluster
-    the setting is required, since a machine-local folder would not be seen
-    by the other machines.
+    catalog versions, snapshots, stream state) live below it.  Where the
+    setting is absent, the checkpoint folder set on the Spark context is used,
+    else a folder in the warehouse, which all machines share too.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -82,11 +80,7 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all machines of the cluster")
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="storeroll-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/storeroll-work"
     sc.setCheckpointDir(root)
     return root
 
@@ -96,6 +90,16 @@ def new_work_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/storeroll/{kind}-{uuid.uuid4().hex}"
 
 
+def stored(rows, kind: str):
+    """``rows`` written once as Parquet in the shared folder and read from there.
+
+    Later actions read only the columns they need, and the loss of an executor repeats nothing.
+    """
+    path = new_work_dir(rows.sparkSession, kind)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def reliable_checkpoint(df, spark: SparkSession):
     """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
 

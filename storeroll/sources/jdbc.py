@@ -30,10 +30,11 @@ from storeroll.functions.nested import records_json
 from storeroll.schemas import CATALOG_TEXT, PAYLOAD_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
 from storeroll.sources.tables import SourceTables, conform
 
-# Column that splits each source table into id ranges for parallel reads.
+# Column that splits each source table into id ranges for parallel reads;
+# entries go by file, since one fileset may hold a tenth of them.
 SPLIT_COLUMNS: dict[str, str] = {
     "fileset": "id",
-    "filesetentry": "fileset",
+    "filesetentry": "originalfile",
     "originalfile": "id",
     "image": "id",
     "datasetimagelink": "child",
@@ -46,6 +47,11 @@ SPLIT_COLUMNS: dict[str, str] = {
 }
 
 
+#: Times without zone stay so, and rows are fetched in portions instead of a whole range at once.
+READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+PARTITIONS = 64
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -56,7 +62,7 @@ def read_jdbc_table(
     num_partitions: int = 1,
 ) -> DataFrame:
     """Read ``columns`` of ``table``, split into id ranges of ``split_column``."""
-    props = dict(properties)
+    props = READ_OPTIONS | dict(properties)
     if split_column and num_partitions > 1:
         bounds = spark.read.jdbc(
             url, f"(SELECT min({split_column}) AS lo, max({split_column}) AS hi FROM {table}) bounds", properties=props
@@ -80,7 +86,7 @@ def load_jdbc_sources(
     url: str,
     properties: Mapping[str, str],
     table_names: Mapping[str, str] | None = None,
-    num_partitions: int = 8,
+    num_partitions: int = PARTITIONS,
 ) -> SourceTables:
     """The eleven source tables read over JDBC; ``table_names`` maps our names to the database's."""
     names = dict(table_names or {})
@@ -96,10 +102,11 @@ def load_jdbc_sources(
 
 
 def read_jdbc_catalog(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], num_partitions: int = 8
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], num_partitions: int = PARTITIONS
 ) -> DataFrame:
     """The catalog table, lists as JSON text (restore them with ``plans.catalog.restore_lists``)."""
-    raw = read_jdbc_table(spark, url, table, CATALOG_TEXT.fieldNames(), properties, "fileset_id", num_partitions)
+    exact = {"customSchema": "total_bytes DECIMAL(38,0)"} | dict(properties)
+    raw = read_jdbc_table(spark, url, table, CATALOG_TEXT.fieldNames(), exact, "fileset_id", num_partitions)
     return conform(raw, CATALOG_TEXT, table)
 
 

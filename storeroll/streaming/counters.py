@@ -45,7 +45,8 @@ def read_table_stream(spark: SparkSession, path: str, table: str, max_files_per_
     Parquet file; a single file is watched through its folder with a
     file-name filter, since a file stream always watches a folder.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    # By default files far older than the newest one are skipped, such as those of a backfill.
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = path.rstrip("/")

@@ -85,7 +85,9 @@ def test_failed_gate_writes_nothing(spark, tmp_path):
     empty = type(src).from_frames({name: src[name].limit(0) if name == "fileset" else src[name] for name in src})
     store = CatalogStore(spark, str(tmp_path / "store"))
     stored = prior_catalog(spark, build_inventory(src))
-    result = catalog.run_sync(spark, empty, stored, T1, store=store, write=True)
+    report_dir = tmp_path / "report"
+    result = catalog.run_sync(spark, empty, stored, T1, store=store, write=True, report_dir=str(report_dir))
+    assert not report_dir.exists() and result.report_dir is None
     assert result.first_violation == ("not_empty", None)
     assert not result.written and store.latest() is None
     assert result.catalog.count() == 4
@@ -108,7 +110,7 @@ def test_sync_publishes_and_counts(spark, tmp_path):
     result = catalog.run_sync(spark, src, stored, T1, store=store, write=True, report_dir=report_dir)
     assert result.written and result.version == store.latest() == 1
     assert (result.existing_filesets, result.active_filesets) == (4, 5)
-    assert spark.read.json(report_dir).count() == 4
+    assert spark.read.parquet(report_dir).count() == 4
 
 
 def test_catalog_load_restores_lists(spark, small_dir):
@@ -124,7 +126,7 @@ def test_parse_rejects_non_arrays(spark):
     from storeroll.schemas import SOURCE_FILE
 
     df = spark.createDataFrame(
-        [('[{"client_path":"p","name":"n","extra":1}]',), ("{}",), ("null",), ("[1,",), ("[]",)], "t string"
+        [('[{"client_path":"p","name":"n","extra":1}]',), ("{}",), ("null",), ("[1,",), ("[]",), ('[{"name":"a"}] x',), ("[{'name':'a'}]",)], "t string"
     )
     got = [r[0] for r in df.select(parse_json_list(F.col("t"), SOURCE_FILE)).collect()]
     assert [g if g is None else [x.asDict() for x in g] for g in got] == [
@@ -133,6 +135,8 @@ def test_parse_rejects_non_arrays(spark):
         None,
         None,
         [],
+        None,
+        None,
     ]
 
 
