@@ -14,8 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroll.llm.storage import stored
-from storeroll.sources.fs import new_work_dir
+from storeroll.sources.fs import new_work_dir, stored
 
 BUCKETS = 64
 

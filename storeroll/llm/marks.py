@@ -1,4 +1,4 @@
-"""Intermediate results that outlive the executors that made them."""
+"""A set of fingerprints that is small however many there are."""
 
 from __future__ import annotations
 
@@ -6,15 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroll.sources.fs import new_work_dir
-
-
-def stored(rows: DataFrame, kind: str) -> DataFrame:
-    """``rows`` written once to the cluster's shared folder and read from there."""
-    path = new_work_dir(rows.sparkSession, kind)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
 
 class Marks:
     """A set of 64-bit fingerprints as a table of BITS bits, however many there are.

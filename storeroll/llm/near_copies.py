@@ -26,15 +26,18 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeroll.llm.storage import Marks, stored
+from storeroll.llm.marks import Marks
 from storeroll.llm.text import Grams, hash_words, scramble, slices, split_words
 from storeroll.operators.components import connected_components
+from storeroll.sources.fs import stored
 
 SHINGLE = 3
 PERCENT = 90
+#: So many groups of shingles are counted in each set, to tell sets apart that share their rare shingles only.
+GROUPS = 64
 #: A shingle ranks as common, more common and most common from so many sets on.
 COMMON = (2, 12, 100)
 
@@ -70,14 +73,12 @@ def _common_counts(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _boundary(counts: DataFrame, percent: int) -> int:
+def _boundary(mean: float, percent: int) -> int:
     """The largest set size for which enumerating pairs of the prefix costs less than scanning its lists.
 
     A prefix of p shingles has p (p + 1) / 2 pairs in its longer form and reads
-    p lists, whose mean length as met by a reader is sum(n^2) / sum(n).
+    p lists of ``mean`` length.
     """
-    rare = counts.where(F.col("n") < COMMON[-1])
-    mean = rare.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 1.0
     size = 1
     while prefix_length(size + 1, percent) + 1 <= 2 * mean:
         size += 1
@@ -88,7 +89,7 @@ SIGNATURES = "array<struct<hash: bigint, place: int, light: boolean>>"
 
 
 def _sets(docs: DataFrame, common: list[Marks], boundary: int, shingle: int, percent: int) -> DataFrame:
-    """(doc_id, n, digest, second_digest, signatures): each set's size, two fingerprints of it, and where it looks for others."""
+    """(doc_id, n, digest, second_digest, spread, signatures): each set's size, fingerprints, and where it looks for others."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def signatures(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,17 +124,20 @@ def _sets(docs: DataFrame, common: list[Marks], boundary: int, shingle: int, per
             )
             ends = np.r_[0, np.cumsum([len(x[0]) for x in found])].astype(np.int32)
             digests = [np.array([f(scramble(x)) if len(x) else 0 for x in sets], np.uint64) for f in (np.sum, np.bitwise_xor.reduce)]
+            spread = [np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(np.array([len(x) for x in sets], np.int64)),
                     *(pa.array(x.view(np.int64)) for x in digests),
+                    pa.array(spread, pa.list_(pa.int32())),
                     pa.ListArray.from_arrays(pa.array(ends), rows),
                 ],
-                ["doc_id", "n", "digest", "second_digest", "signatures"],
+                ["doc_id", "n", "digest", "second_digest", "spread", "signatures"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id bigint, n bigint, digest bigint, second_digest bigint, signatures {SIGNATURES}")
+    columns = f"doc_id bigint, n bigint, digest bigint, second_digest bigint, spread array<int>, signatures {SIGNATURES}"
+    return docs.select("doc_id", "text").mapInArrow(scan, columns)
 
 
 def _whole_sets(docs: DataFrame, wanted: Marks, shingle: int) -> DataFrame:
@@ -160,6 +164,12 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
     return shared * 100 >= (n + other_n - shared) * percent
 
 
+def _spread_can_link(n: Column, spread: Column, other_n: Column, other_spread: Column, percent: int) -> Column:
+    """Whether sets can link that have so many shingles in each group: a surplus in a group can't be shared."""
+    surplus = F.aggregate(F.zip_with(spread, other_spread, lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x)
+    return (n + other_n - surplus) * 100 >= (n + other_n + surplus) * percent
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose whole sets link."""
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
@@ -184,14 +194,19 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     if not 67 <= percent <= 100:
         raise ValueError("sets that share less than two thirds of their union are not found by pairs of shingles")
     spark = docs.sparkSession
-    counts = stored(_common_counts(docs, shingle, percent).where("n > 1"), "shingle-counts")
+    lengths = Observation()  # of the lists of rare shingles, which prefixes consist of; a reader meets one of n sets n times
+    rare = F.when(F.col("n") < COMMON[1], F.col("n"))
+    counts = _common_counts(docs, shingle, percent).observe(
+        lengths, F.sum(rare * rare).alias("read"), F.sum(rare).alias("lists")
+    )
+    counts = stored(counts.where("n > 1"), "shingle-counts")
     common = [Marks(counts.where(F.col("n") >= least)) for least in COMMON]
-    boundary = _boundary(counts, percent)
+    boundary = _boundary((lengths.get["read"] or 1) / (lengths.get["lists"] or 1), percent)
     sets = stored(_sets(docs, common, boundary, shingle, percent), "shingle-sets")
 
     key = ["digest", "second_digest", "n"]
     classes = sets.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
-    members = stored(sets.drop("signatures").join(classes, key, "left"), "shingle-classes")
+    members = stored(sets.drop("signatures", "spread").join(classes, key, "left"), "shingle-classes")
 
     firsts = members.where("doc_id = class_id").select("doc_id").distinct()
     entries = sets.join(firsts, "doc_id", "left_semi").select("doc_id", "n", F.inline("signatures")).distinct()
@@ -210,14 +225,16 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     found = connected_components(spark, links)
     placed = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select(*key, "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"), F.col("first.doc_id").alias("first"))
-    placed = stored(placed, "placed-lists")
+    spreads = sets.select("doc_id", "n", "spread").distinct()
+    placed = stored(placed.join(spreads, ["doc_id", "n"]), "placed-lists")
     main = placed.where("doc_id = first").select(*key, F.col("component").alias("main")).distinct()
     placed = placed.drop("first").join(main, key)
     apart = placed.where("component != main")
-    others = placed.select(*key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
+    others = placed.select(*key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "spread", "component")))
     meets = apart.join(others, key).where(
         (F.col("component") != F.col("other_component"))
         & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
+        & _spread_can_link(F.col("n"), F.col("spread"), F.col("other_n"), F.col("other_spread"), percent)
     )
     pairs = meets.select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v")).distinct()
     links = links.unionByName(_linked(pairs, whole, percent))
