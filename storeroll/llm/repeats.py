@@ -12,7 +12,6 @@ repeat.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroll.llm.storage import Marks, stored
+from storeroll.llm.marks import Marks
 from storeroll.llm.text import LAST, Grams, hash_words, slices, split_words, starts_within
+from storeroll.sources.fs import stored
 
 LENGTH = 35
 
@@ -128,7 +128,21 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     not null: rows that share one can't be told apart, so a passage of one is
     taken out of all of them.
     """
-    joined = docs.select("doc_id", "text").join(repeated_starts(docs, length), "doc_id", "left")
+    starts = stored(repeated_starts(docs, length), "repeated-starts")
+    shared = docs.sparkSession.sparkContext.broadcast(Marks(starts.select(F.col("doc_id").alias("hash"))))
+
+    def choose(affected: bool):
+        """Documents that may have repeats, or the others: only the former must be shuffled to their repeats."""
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy().view(np.uint64)
+                yield batch.filter(pa.array(shared.value.found(ids) == affected))
+
+        return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, text string")
+
+    joined = choose(True).join(starts, "doc_id", "left")
+    others = choose(False).withColumn("starts", F.lit(None).cast("array<int>"))
     run = pa.struct([("first", pa.int64()), ("n_words", pa.int64())])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +165,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["doc_id", "n_words", "repeats", "text"],
             )
 
-    return joined.mapInArrow(
+    return joined.unionByName(others).mapInArrow(
         scan, "doc_id bigint, n_words bigint, repeats array<struct<first: bigint, n_words: bigint>>, text string"
     )
 
