@@ -29,7 +29,7 @@ TELLING = 5
 #: Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 10_000
 STEPS = 2000
-RATE = 0.01
+RATE = 0.02
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +101,12 @@ def fit(rows: pa.RecordBatch) -> SeverityModel:
     logistic loss of all grades, by gradient steps with momentum and a rate for each.
     """
     features = np.append(telling_features(rows), 0)  # a last one that no text has
-    text, feature, value = _values(rows.column("text"), features)
+    parts, start = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    for part in slices([rows]):
+        text, feature, value = _values(part.column("text"), features)
+        parts.append((text + start, feature, value))
+        start += part.num_rows
+    text, feature, value = map(np.concatenate, zip(*parts, strict=True))
     toxic, n = rows.column("toxic").to_numpy().astype(bool), max(rows.num_rows, 1)
     uses = np.bincount(text, np.exp(value - 1), minlength=rows.num_rows)
     low, high = np.quantile(uses[toxic], [1 / 3, 2 / 3]) if toxic.any() else (0, 0)
