@@ -4,8 +4,11 @@ typed snapshot."""
 
 from __future__ import annotations
 
+import os
 import random
 import shutil
+import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +140,21 @@ def test_streaming_events_match_batch(spark, odd_dir):
     assert got == want
 
 
+def test_streams_count_files_with_old_times(spark, tmp_path):
+    folder = tmp_path / "events"
+    paths = counters.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "sink"))
+    for day, age_days in ((1, 0), (2, 30)):
+        rows = spark.createDataFrame([(day, datetime(2024, 1, day))], SOURCE_SCHEMAS["event_log"])
+        rows.coalesce(1).write.mode("append").parquet(str(folder))
+        for file in folder.glob("*.parquet"):
+            if age_days and file not in seen:
+                os.utime(file, (time.time() - age_days * 86400,) * 2)
+        seen = set(folder.glob("*.parquet"))
+        updates = counters.event_count_updates(counters.read_table_stream(spark, str(folder), "event_log"))
+        counters.run_until_caught_up(updates, paths, f"old_files_{day}")
+    assert counters.latest_values(spark, paths.sink, ["day"], ["events"]).count() == 2
+
+
 def test_snapshot_counts_and_types(spark, small_dir):
     counts = {r[0]: r[1] for r in snapshot.source_snapshot(spark, small_dir).collect()}
     assert set(counts) == set(SOURCE_SCHEMAS)
