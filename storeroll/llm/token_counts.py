@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,13 @@ from storeroll.llm.text import slices
 #: How byte-level BPE separates a text before merging.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Letters, numbers and white space of recent Unicode versions, which the tokenizer library may not know as such.
+RECENT = frozenset(
+    char
+    for char in regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
+    if unicodedata.category(char) == "Cn"
+)
+
 CACHE_ENTRIES = 400_000
 
 
@@ -61,7 +70,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     ``tokenizers`` library, read on the Spark driver only. Counts equal the
     library's for the whole text without added begin or end tokens. A text that
     contains the string of one of the tokenizer's added tokens is encoded by
-    the library as one piece, since such a string cuts through pre-tokens.
+    the library as one piece, since such a string cuts through pre-tokens; so
+    is a text with characters in RECENT.
     ``over_limit`` tells texts of more than ``limit`` tokens.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows are counted
@@ -86,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
             counts = np.zeros(len(texts), np.int64)
             found: list[list[str]] = []
             for i, text in enumerate(texts.to_pylist()):
-                if any(token in text for token in added):
+                if any(token in text for token in added) or not (text.isascii() or RECENT.isdisjoint(text)):
                     counts[i] = len(tokenizer.encode(text, add_special_tokens=False).ids)
                     found.append([])
                 else:

@@ -30,6 +30,8 @@ def test_token_counts_equal_the_library(spark):
     texts = odd_texts() + ["a<|endoftext|>b <|endoftext|>", "it's  we'll\n\n x 12 ½!?", "  trailing   "]
     texts += ["".join(every[i : i + 64]) for i in range(0, len(every), 64)]
     texts += ["".join(chance.choice(every + [" ", "a", "\n"] * 2000) for _ in range(300)) for _ in range(200)]
+    recent = map(chr, (0x558, 0x88F, 0x1C89, 0x323B0, 0x3FC3F))  # letters that only recent versions of Unicode have
+    texts += [f"the{char}the {char}1 !{char}?" for char in recent]
     library = Tokenizer.from_file(tokenizer_file())
     found = {r.doc_id: tuple(r)[1:] for r in token_counts.count_tokens(documents(spark, texts), tokenizer_file()).collect()}
     for i, text in enumerate(texts):
