@@ -36,8 +36,8 @@ from storeroll.sources.fs import stored
 
 SHINGLE = 3
 PERCENT = 90
-#: So many groups of shingles are counted in each set, to tell sets apart that share their rare shingles only.
-GROUPS = 64
+#: Each set has a sketch of so many 64-bit words, to tell sets apart that share their rare shingles only.
+SKETCH_WORDS = 8
 #: A shingle ranks as common, more common and most common from so many sets on.
 COMMON = (2, 12, 100)
 
@@ -56,6 +56,15 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit of SKETCH_WORDS words.
+
+    Where the sketches of two sets differ, at least one shingle is in one set only.
+    """
+    counts = np.bincount((values % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def prefix_length(n: int, percent: int) -> int:
     """How many of a set's first shingles hold one of any set that links with it."""
     return n - -(-percent * n // 100) + 1
@@ -89,7 +98,7 @@ SIGNATURES = "array<struct<hash: bigint, place: int, light: boolean>>"
 
 
 def _sets(docs: DataFrame, common: list[Marks], boundary: int, shingle: int, percent: int) -> DataFrame:
-    """(doc_id, n, digest, second_digest, spread, signatures): each set's size, fingerprints, and where it looks for others."""
+    """(doc_id, n, digest, second_digest, sketch, signatures): each set's size, fingerprints, and where it looks for others."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def signatures(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,19 +133,18 @@ def _sets(docs: DataFrame, common: list[Marks], boundary: int, shingle: int, per
             )
             ends = np.r_[0, np.cumsum([len(x[0]) for x in found])].astype(np.int32)
             digests = [np.array([f(scramble(x)) if len(x) else 0 for x in sets], np.uint64) for f in (np.sum, np.bitwise_xor.reduce)]
-            spread = [np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(np.array([len(x) for x in sets], np.int64)),
                     *(pa.array(x.view(np.int64)) for x in digests),
-                    pa.array(spread, pa.list_(pa.int32())),
+                    pa.array([sketch(x) for x in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), rows),
                 ],
-                ["doc_id", "n", "digest", "second_digest", "spread", "signatures"],
+                ["doc_id", "n", "digest", "second_digest", "sketch", "signatures"],
             )
 
-    columns = f"doc_id bigint, n bigint, digest bigint, second_digest bigint, spread array<int>, signatures {SIGNATURES}"
+    columns = f"doc_id bigint, n bigint, digest bigint, second_digest bigint, sketch array<bigint>, signatures {SIGNATURES}"
     return docs.select("doc_id", "text").mapInArrow(scan, columns)
 
 
@@ -164,10 +172,10 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
     return shared * 100 >= (n + other_n - shared) * percent
 
 
-def _spread_can_link(n: Column, spread: Column, other_n: Column, other_spread: Column, percent: int) -> Column:
-    """Whether sets can link that have so many shingles in each group: a surplus in a group can't be shared."""
-    surplus = F.aggregate(F.zip_with(spread, other_spread, lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x)
-    return (n + other_n - surplus) * 100 >= (n + other_n + surplus) * percent
+def _sketch_can_link(n: Column, sketch: Column, other_n: Column, other_sketch: Column, percent: int) -> Column:
+    """Whether sets with these sketches can link: there are at least as many unshared shingles as differing bits."""
+    unshared = sum((F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (n + other_n - unshared) * 100 >= (n + other_n + unshared) * percent
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -206,7 +214,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
 
     key = ["digest", "second_digest", "n"]
     classes = sets.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
-    members = stored(sets.drop("signatures", "spread").join(classes, key, "left"), "shingle-classes")
+    members = stored(sets.drop("signatures", "sketch").join(classes, key, "left"), "shingle-classes")
 
     firsts = members.where("doc_id = class_id").select("doc_id").distinct()
     entries = sets.join(firsts, "doc_id", "left_semi").select("doc_id", "n", F.inline("signatures")).distinct()
@@ -225,16 +233,16 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     found = connected_components(spark, links)
     placed = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select(*key, "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"), F.col("first.doc_id").alias("first"))
-    spreads = sets.select("doc_id", "n", "spread").distinct()
-    placed = stored(placed.join(spreads, ["doc_id", "n"]), "placed-lists")
+    sketches = sets.select("doc_id", "n", "sketch").distinct()
+    placed = stored(placed.join(sketches, ["doc_id", "n"]), "placed-lists")
     main = placed.where("doc_id = first").select(*key, F.col("component").alias("main")).distinct()
     placed = placed.drop("first").join(main, key)
     apart = placed.where("component != main")
-    others = placed.select(*key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "spread", "component")))
+    others = placed.select(*key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "sketch", "component")))
     meets = apart.join(others, key).where(
         (F.col("component") != F.col("other_component"))
         & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
-        & _spread_can_link(F.col("n"), F.col("spread"), F.col("other_n"), F.col("other_spread"), percent)
+        & _sketch_can_link(F.col("n"), F.col("sketch"), F.col("other_n"), F.col("other_sketch"), percent)
     )
     pairs = meets.select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v")).distinct()
     links = links.unionByName(_linked(pairs, whole, percent))
