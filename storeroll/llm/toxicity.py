@@ -100,7 +100,7 @@ def fit(rows: pa.RecordBatch) -> SeverityModel:
     telling features they have. Weights and thresholds minimise the summed
     logistic loss of all grades, by gradient steps with momentum and a rate for each.
     """
-    features = np.append(telling_features(rows), 0)  # a last one that no text has
+    features = np.append(telling_features(rows), np.uint64(0))  # a last one that no text has
     parts, start = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
     for part in slices([rows]):
         text, feature, value = _values(part.column("text"), features)
@@ -125,9 +125,20 @@ def fit(rows: pa.RecordBatch) -> SeverityModel:
     return SeverityModel(features, fitted[:-3], np.sort(fitted[-3:]))
 
 
+def _one_batch(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows (text, toxic) in one batch, which is empty if there are none."""
+    batches = list(batches)
+    kinds = {"text": pa.string(), "toxic": pa.int64()}
+    return pa.record_batch(
+        [pa.concat_arrays([pa.array([], kind), *(x.column(name).cast(kind) for x in batches)]) for name, kind in kinds.items()],
+        names=list(kinds),
+    )
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
     """Fit the model on at most ``rows`` labelled documents, the same ones on every run.
 
+    One task fits it, so the sample's texts never reach the Spark driver.
     ``labels`` has doc_id and toxic (0 or 1); rows with nulls there are not used.
     Without labelled documents every text scores near 0.
     """
@@ -135,10 +146,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Seve
         labels.select("doc_id", "toxic").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
     )
     table = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    table = table.orderBy("toxic", "text").toArrow()
-    return fit(
-        pa.record_batch([pa.concat_arrays([pa.array([], x.type), *x.chunks]) for x in table.columns], names=["text", "toxic"])
-    )
+
+    def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(_one_batch(batches))
+        columns = [model.features.view(np.int64), model.weights, model.thresholds]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in columns], ["features", "weights", "thresholds"])
+
+    columns = "features array<bigint>, weights array<double>, thresholds array<double>"
+    found = table.repartition(1).sortWithinPartitions("toxic", "text").mapInArrow(fitted, columns).collect()
+    if not found:  # no task runs for an empty table
+        return fit(_one_batch([]))
+    return SeverityModel(np.array(found[0].features, np.int64).view(np.uint64), *map(np.array, found[0][1:]))
 
 
 def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
