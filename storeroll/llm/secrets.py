@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeroll.sources.fs import stored
@@ -25,14 +25,18 @@ USUAL_TEXTS = 3
 
 _BREAK = r"[^\p{L}\p{N}+/_\-]+"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
-FEATURES = ["n_chars", "changes", "digits", "coverage", "word_chance", "path_chance"]
+#: What stands around a finding: the words before and after it, and the path of its document.
+AROUND = ["before", "after", "path"]
+FEATURES = ["n_chars", "changes", "digits", "coverage", *(f"{name}_chance" for name in AROUND)]
+#: Parts of the labelled findings; the forest learns from each part with chances that the others gave.
+FOLDS = 5
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, place, finding, before, path): each run of at least LEAST_CHARS letters and digits.
+    """(doc_id, place, finding, before, after, path): each run of at least LEAST_CHARS letters and digits.
 
-    ``place`` counts the words of the text from 0; ``before`` is the last word
-    before it in lower case, empty at the start of a text; ``path`` is the named column.
+    ``place`` counts the words of the text from 0; ``before`` and
+    ``after`` are the words next to it in lower case, empty at the ends of a text; ``path`` is the named column.
     """
     words = docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", _BREAK).alias("words"))
     long = F.filter(
@@ -40,9 +44,14 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         lambda x: F.length(x.finding) >= LEAST_CHARS,
     )
     found = words.select("doc_id", "path", "words", F.explode(long).alias("x"))
-    before = F.when(F.col("x.place") > 0, F.lower(F.element_at("words", F.greatest(F.col("x.place"), F.lit(1)))))
+    word = lambda i: F.coalesce(F.lower(F.get("words", i)), F.lit(""))
     return found.select(
-        "doc_id", F.col("x.place").cast("bigint").alias("place"), "x.finding", F.coalesce(before, F.lit("")).alias("before"), "path"
+        "doc_id",
+        F.col("x.place").cast("bigint").alias("place"),
+        "x.finding",
+        word(F.col("x.place") - 1).alias("before"),
+        word(F.col("x.place") + 1).alias("after"),
+        "path",
     )
 
 
@@ -91,6 +100,15 @@ def _described(found: DataFrame, usual: list[int]) -> DataFrame:
     )
 
 
+def _assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+
+
+def _chance(secrets: Column, findings: Column) -> Column:
+    """The share of secrets, drawn towards one half where there are few findings."""
+    return (secrets + 1) / (findings + 2)
+
+
 class SecretModel:
     """What labelled findings teach: how telling each neighbouring word and path is, and a forest over all features."""
 
@@ -99,26 +117,31 @@ class SecretModel:
         order = [F.xxhash64("finding", "doc_id", "place"), "finding", "doc_id", "place"]
         sample = labelled.where("secret").orderBy(*order).limit(rows // 2).unionByName(labelled.where("NOT secret").orderBy(*order).limit(rows // 2))
         self._usual = usual
+        sample = sample.withColumns({"label": F.col("secret").cast("double"), "fold": F.pmod(F.xxhash64("finding"), F.lit(FOLDS))})
         sample = stored(_described(sample, usual), "labelled-findings")
         self.trained = sample.select("secret").distinct().count() == 2
         if not self.trained:
             return
-        chance = (F.sum(F.col("secret").cast("int")) + 1) / (F.count(F.lit(1)) + 2)
-        self._words = sample.groupBy("before").agg(chance.alias("word_chance"))
-        self._paths = sample.groupBy("path").agg(chance.alias("path_chance"))
+        total, count = F.sum("label"), F.count(F.lit(1))
+        self._chances = {name: sample.groupBy(name).agg(_chance(total, count).alias(f"{name}_chance")) for name in AROUND}
+        others = {}
+        for name in AROUND:
+            every, own = Window.partitionBy(name), Window.partitionBy(name, "fold")
+            others[f"{name}_chance"] = _chance(total.over(every) - total.over(own), count.over(every) - count.over(own))
         forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=seed)
-        self._forest = forest.fit(self._assembled(sample).withColumn("label", F.col("secret").cast("double")))
+        self._forest = forest.fit(_assembled(sample.withColumns(others)))
 
-    def _assembled(self, described: DataFrame) -> DataFrame:
-        """With the chances of word and path; 0.5 for those that no labelled finding had. Both tables are bounded by the sample."""
-        rows = described.join(F.broadcast(self._words), "before", "left").join(F.broadcast(self._paths), "path", "left")
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.fillna(0.5, ["word_chance", "path_chance"]))
+    def _with_chances(self, rows: DataFrame) -> DataFrame:
+        """With the chances of words and path; 0.5 for those that no labelled finding had. The tables are bounded by the sample."""
+        for name, chances in self._chances.items():
+            rows = rows.join(F.broadcast(chances), name, "left")
+        return rows.fillna(0.5, [f"{name}_chance" for name in AROUND])
 
     def judge(self, found: DataFrame) -> DataFrame:
         """(doc_id, place, finding, chance) for rows of :func:`candidates`; without two kinds of labels every chance is 0.5."""
         if not self.trained:
             return found.select("doc_id", "place", "finding", F.lit(0.5).alias("chance"))
-        judged = self._forest.transform(self._assembled(_described(found, self._usual)))
+        judged = self._forest.transform(_assembled(self._with_chances(_described(found, self._usual))))
         return judged.select("doc_id", "place", "finding", vector_to_array("probability")[1].alias("chance"))
 
 

@@ -12,6 +12,7 @@ the original's type are stepped over, which keeps this one to one.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -56,8 +57,10 @@ ENTITY = regex.compile(
     rf"|(?<!\w)(?:{TITLES})\.? (?P<titled>{_NAME}(?: {_NAME}){{0,2}})"
     rf"|(?<!\w)(?P<named>(?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) {_NAME})"
 )
+#: The values of each part of a network address, by the number of its digits.
+OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 #: What a text must contain to hold any entity; a cheap test before the search.
-HINT = rf"@|\d[\d() .-]{{6,}}\d|(?:{TITLES})\.? |(?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) "
+HINT = rf"@|\d[\d() .-]{{5,}}\d|(?:{TITLES})\.? |(?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) "
 
 
 def _luhn(value: str) -> bool:
@@ -122,14 +125,29 @@ class Surrogates:
             return found.upper() if name.isupper() else found
         return self.value("name", name[:-1], lambda x: (x + name[-1]).lower() not in _NAME_LIST) + name[-1]
 
+    def _address(self, text: str) -> str:
+        """An address whose parts have as many digits; other groups of digits become such groups, never an address."""
+        is_address = lambda x: all(part == str(int(part)) and int(part) < 256 for part in x.split("."))
+        if not is_address(text):
+            return self.value("address", text, lambda x: not is_address(x))
+        values = [OCTETS[len(part)] for part in text.split(".")]
+        number = 0
+        for part, choice in zip(text.split("."), values, strict=True):
+            number = number * len(choice) + choice.index(int(part))
+        number = self._next(number, math.prod(map(len, values)), "address" + "".join(str(len(part)) for part in text.split(".")))
+        parts = []
+        for choice in reversed(values):
+            number, i = divmod(number, len(choice))
+            parts.append(str(choice[i]))
+        return ".".join(reversed(parts))
+
     def of(self, kind: str, text: str) -> str:
         if kind == "email":
             local, _, domain = text.rpartition("@")
             domain, dot, top = domain.rpartition(".")
             return f"{self.value('local', local)}@{self.value('domain', domain)}{dot}{top}"
         if kind == "address":
-            octets = lambda x: all(part == str(int(part)) and int(part) < 256 for part in x.split("."))
-            return self.value(kind, text, octets if octets(text) else lambda _: True)
+            return self._address(text)
         if kind == "phone" and text[0] == "+":
             country = regex.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
             return country + self.value(f"phone {country}", text[len(country) :])

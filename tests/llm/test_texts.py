@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import os
 import random
 import re
@@ -189,6 +190,13 @@ def test_permutations(spark):
     assert [r.x for r in rows] != list(range(500))
 
 
+def is_address(text):
+    try:
+        return ipaddress.IPv4Address(text) is not None
+    except ValueError:
+        return False
+
+
 # The persons, numbers and addresses below are made up.
 def test_surrogates_keep_form_and_identity():
     s = surrogates.Surrogates(b"key")
@@ -196,7 +204,7 @@ def test_surrogates_keep_form_and_identity():
         "email": [f"anna.{i}@mail{j}.example.com" for i in range(40) for j in range(5)],
         "phone": [f"+1 (555) 555-{i:04}" for i in range(300)],
         "number": [f"41111111111{i:05}" for i in range(300)],
-        "address": [f"10.0.{i}.{j}" for i in range(10) for j in range(30)],
+        "address": [f"{h}.{i}.{j}" for h in ("10.0", "192.168", "999.1") for i in range(10) for j in range(100, 130)],
     }.items():
         new = [s.of(kind, value) for value in values]
         assert len(set(new)) == len(values) and not any(a == b for a, b in zip(new, values, strict=True))
@@ -204,6 +212,7 @@ def test_surrogates_keep_form_and_identity():
         for a, b in zip(new, values, strict=True):
             assert re.sub(r"\d", "0", re.sub("[a-z]", "a", a)) == re.sub(r"\d", "0", re.sub("[a-z]", "a", b))
             assert kind != "number" or surrogates._luhn(a) == surrogates._luhn(b)
+            assert kind != "address" or is_address(a) == is_address(b)
     for names in surrogates.GIVEN_NAMES:
         assert sorted(map(s.word, names)) == sorted(names)
     assert s.of("email", "ANNA.1@mail1.example.com").lower() == s.of("email", "anna.1@mail1.example.com")
@@ -211,7 +220,7 @@ def test_surrogates_keep_form_and_identity():
 
 def test_personal_data_in_texts(spark):
     text = "Ms. Anna Kowalska (anna@mail.example, +1 (555) 555-0100) wrote. Kowalska paid with 4111 1111 1111 1111."
-    texts = odd_texts() + [text, "again anna@mail.example", "version 1.2.3 of 2024-01-02, 12345 and Anna alone"]
+    texts = odd_texts() + [text, "again anna@mail.example", "version 1.2.3 of 2024-01-02, 12345 and Anna alone", "ask 8.8.4.4"]
     found = {r.doc_id: r for r in surrogates.replace_personal_data(documents(spark, texts), b"k").collect()}
     n = len(odd_texts())
     assert all(found[i].text == texts[i] and found[i].n_replaced == 0 for i in [*range(n), n + 2])
@@ -222,6 +231,13 @@ def test_personal_data_in_texts(spark):
     given, family = re.match(r"Ms\. (\w+) (\w+) \(", new).groups()
     assert given in surrogates.GIVEN_NAMES[0] and f"{family} paid" in new
     assert found[n + 1].text.split()[1] in new
+    assert found[n + 3].n_replaced == 1 and re.fullmatch(r"ask \d\.\d\.\d\.\d", found[n + 3].text)
+
+
+def test_words_next_to_a_finding(spark):
+    texts = ["0123456789abcdef0", "Key: 0123456789abcdef0 End", None, ""]
+    found = {r.doc_id: (r.place, r.before, r.after) for r in secrets.candidates(documents(spark, texts)).collect()}
+    assert found == {0: (0, "", ""), 1: (1, "key", "end")}
 
 
 def test_secrets_on_held_out_documents(spark):
