@@ -262,7 +262,9 @@ def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest doc_id; all columns stay.
 
+    For training, texts are near copies from 80 % of common 5-word runs on: a looser rule than the default of
+    :func:`near_copies`, by which one changed word in fifty already tells two texts apart.
     Rows without doc_id can't be named, so they stay.
     """
-    copies = near_copies(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
+    copies = near_copies(docs, percent=80, shingle=5).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
