@@ -13,14 +13,18 @@ from __future__ import annotations
 
 import hashlib
 import math
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from storeroll.llm.given_names import GIVEN_NAMES
 from storeroll.llm.text import slices
 
 ROUNDS = 24
@@ -35,32 +39,59 @@ ALPHABETS = (
     "бвгджзйклмнпрстфхцчшщ",
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
+    "אבגדהוזחטיכלמנסעפצקרשת",
+    "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह",
 )
 _PLACE = {char: (alphabet, i) for alphabet in ALPHABETS for i, char in enumerate(alphabet)}
 
-#: Given names by gender and script.
-GIVEN_NAMES = (
-    ("Anna", "Carla", "Claire", "Elena", "Emma", "Hannah", "Ingrid", "Jane", "Julia", "Laura", "Lucia", "Maria", "Marie", "Mary", "Nina", "Sarah", "Sofia", "Susan"),
-    ("Carlos", "David", "Felix", "Hans", "Henri", "Jean", "John", "Jorge", "Karl", "Louis", "Lukas", "Marc", "Martin", "Paul", "Pedro", "Peter", "Robert", "Thomas"),
-    ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
-    ("Алексей", "Андрей", "Борис", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
-)
-_NAME_LIST = {name.lower(): names for names in GIVEN_NAMES for name in names}
+_NAME_LIST = {name.lower(): (names, i) for names in GIVEN_NAMES for i, name in enumerate(names)}
+
+
+def _lower(char: str) -> str:
+    """The small letter of a capital, if upper case leads back to that capital."""
+    small = char.lower()
+    return small if len(small) == 1 and small.upper() == char else char
+
+
+@cache
+def _other_places() -> dict[str, tuple[str, int]]:
+    """Alphabets for all letters and digits that ALPHABETS lacks, from their script and kind.
+
+    Letters that are the only ones of their kind stand for each other.
+    """
+    groups = defaultdict(list)
+    for char in regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(128, sys.maxunicode + 1)))):
+        if char not in _PLACE and _lower(char) == char:
+            script = unicodedata.name(char, "").split(" ")[0].split("-")[0]
+            block = ord(char) >> (16 if script in ("CJK", "HANGUL") else 8)
+            cased = len(char.upper()) == 1 and _lower(char.upper()) == char != char.upper()
+            groups[script, block, unicodedata.category(char), cased].append(char)
+    alphabets = ["".join(group) for group in groups.values() if len(group) > 1]
+    alphabets.append("".join(group[0] for group in groups.values() if len(group) == 1))
+    return {char: (alphabet, i) for alphabet in alphabets for i, char in enumerate(alphabet)}
+
+
+def _place(char: str) -> tuple[str, int] | None:
+    """The alphabet of a letter or digit and its place there; None for other characters."""
+    return _PLACE.get(char) or (None if char.isascii() else _other_places().get(char))
+
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|Господин|Госпожа"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 ENTITY = regex.compile(
-    r"(?P<email>[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+)"
+    r"(?P<email>[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+)"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w.]*\d)"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
     r"|(?<!\w)(?P<number>\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
     rf"|(?<!\w)(?:{TITLES})\.? (?P<titled>{_NAME}(?: {_NAME}){{0,2}})"
-    rf"|(?<!\w)(?P<named>(?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) {_NAME})"
+    rf"|(?<!\w)(?=\p{{Lu}})(?P<named>\L<given>(?:-{_NAME})? {_NAME})",
+    given=[name for names in GIVEN_NAMES for name in names],
 )
 #: The values of each part of a network address, by the number of its digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 #: What a text must contain to hold any entity; a cheap test before the search.
-HINT = rf"@|\d[\d() .-]{{5,}}\d|(?:{TITLES})\.? |(?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) "
+HINT = rf"@|\d[\d() .-]{{5,}}\d|(?:{TITLES})\.? |(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})[ -]"
 
 
 def _luhn(value: str) -> bool:
@@ -96,14 +127,15 @@ class Surrogates:
 
         Upper and lower case give the same surrogate, written like the original.
         """
-        lower = text.lower() if len(text.lower()) == len(text) else text
-        places = [_PLACE.get(char) for char in lower]
+        lower = text.lower() if text.isascii() else "".join(map(_lower, text))
+        places = [_place(char) for char in lower]
         form = kind + "\x1e" + "".join(char if place is None else place[0][0] for char, place in zip(lower, places, strict=True))
         size, number = 1, 0
         for place in places:
             if place:
                 number = number * len(place[0]) + place[1]
                 size *= len(place[0])
+        start = number
         while True:
             number = self._next(number, size, form)
             rest, chars = number, []
@@ -112,15 +144,14 @@ class Surrogates:
                     rest, i = divmod(rest, len(place[0]))
                     char = place[0][i]
                 chars.append(char)
-            found = "".join(new.upper() if old.isupper() else new for new, old in zip(reversed(chars), text, strict=True))
-            if found.lower() == lower or fits(found):
+            found = "".join(new if old == small else new.upper() for new, old, small in zip(reversed(chars), text, lower, strict=True))
+            if number == start or fits(found):
                 return found
 
     def _word(self, name: str) -> str:
         """A part of a person's name: from the same list of given names, or a word of the same form."""
-        names = _NAME_LIST.get(name.lower())
-        if names:
-            i = [x.lower() for x in names].index(name.lower())
+        if name.lower() in _NAME_LIST:
+            names, i = _NAME_LIST[name.lower()]
             found = names[self._next(i, len(names), names[0])]
             return found.upper() if name.isupper() else found
         return self.value("name", name[:-1], lambda x: (x + name[-1]).lower() not in _NAME_LIST) + name[-1]

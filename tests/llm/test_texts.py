@@ -6,6 +6,7 @@ import ipaddress
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -234,6 +235,21 @@ def test_personal_data_in_texts(spark):
     assert found[n + 3].n_replaced == 1 and re.fullmatch(r"ask \d\.\d\.\d\.\d", found[n + 3].text)
 
 
+# The addresses and persons below are made up.
+def test_personal_data_in_any_script():
+    s = surrogates.Surrogates(b"key")
+    for local in ("李雷", "محمد", "דוד", "राम", "สมชาย", "ゆき", "민수", "İŞÇİ", "ß", "٣٤", "ñ", "ვანო", "Ǆ", "𞤀𞤁"):
+        text, n = s.replace(f"ask {local}@example.cn now")
+        new = re.fullmatch(r"ask (.+)@.+\.cn now", text)[1]
+        assert n == 1 and len(new) == len(local) and new != local
+    for char in map(chr, range(sys.maxunicode + 1)):
+        if char.isalnum():
+            assert len(surrogates._place(surrogates._lower(char))[0]) > 1
+    for name in ("James Miller", "Michael Brown", "William Jones", "José Ortega", "Jean-Pierre Dupont", "Юрий Орлов", "Νίκος Παππάς"):
+        text, n = s.replace(f"then {name} wrote")
+        assert n == 1 and not set(re.findall(r"\w+", name)) & set(re.findall(r"\w+", text))
+
+
 def test_words_next_to_a_finding(spark):
     texts = ["0123456789abcdef0", "Key: 0123456789abcdef0 End", None, ""]
     found = {r.doc_id: (r.place, r.before, r.after) for r in secrets.candidates(documents(spark, texts)).collect()}
