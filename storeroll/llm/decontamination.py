@@ -18,16 +18,20 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeroll.llm.text import alphanumeric_table, mapped, slices
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.05
-#: Items with fewer letters and digits say too little to accuse a document.
+#: Shorter items say too little to allow edits: they must occur unchanged, as whole words.
 LEAST_CHARS = 24
 BLOCK_CHARS = 8 << 20
+#: Two characters with no word boundary between them; some scripts don't part words by spaces, so any place there is a boundary.
+_INSIDE_WORD = regex.compile(
+    r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]{2}"
+)
 
 
 def plain(texts: pa.Array) -> pa.Array:
@@ -36,6 +40,11 @@ def plain(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.binary_join(lists, " "), " ")
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether this part of ``text`` starts and ends at word boundaries."""
+    return not any(place and _INSIDE_WORD.match(text, place - 1) for place in (start, end))
+
+
 class Pattern:
     """An item prepared for Myers' algorithm; Python's integers serve as bit vectors of any length."""
 
@@ -72,7 +81,7 @@ class Items:
         self._pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(edit_rate * len(text))
+            budget = int(edit_rate * len(text)) if len(text) >= LEAST_CHARS else 0
             cuts = np.linspace(0, len(text), budget + 2).astype(int).tolist()
             for start, end in zip(cuts, cuts[1:]):
                 places.setdefault(text[start:end], []).append((len(self._patterns), start))
@@ -91,6 +100,10 @@ class Items:
                 start = end + 1 - length - offset
                 if (k, start) in seen or best.get(k, (1,))[0] == 0:
                     continue
+                if pattern.length < LEAST_CHARS:
+                    if _whole_words(text, start, end + 1):
+                        best[k] = 0, text[start : end + 1]
+                    continue
                 seen.add((k, start))
                 low = max(0, start - budget)
                 window = text[low : start + pattern.length + budget]
@@ -109,7 +122,7 @@ def _item_blocks(items: DataFrame, edit_rate: float) -> Iterator[Items]:
             yield pa.RecordBatch.from_arrays([batch.column("item_id"), plain(batch.column("text"))], ["item_id", "text"])
 
     texts = items.select("item_id", "text").mapInArrow(prepare, "item_id bigint, text string")
-    texts = texts.where(F.length("text") >= LEAST_CHARS).distinct()
+    texts = texts.where("text != ''").distinct()
     block, chars = [], 0
     for row in texts.toLocalIterator():
         block.append((row.item_id, row.text))
@@ -136,10 +149,10 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE)
     ``docs`` has doc_id and text, ``items`` has item_id and text. Texts are
     compared in lower case with everything but letters and digits read as one
     space, and an item may differ by ``edit_rate`` times its length in single
-    character edits. The place with the fewest edits is reported.
+    character edits. The place with the fewest edits is reported. Items of
+    fewer than LEAST_CHARS characters must occur unchanged, as whole words.
 
-    Null and empty texts hold nothing, and items of fewer than LEAST_CHARS
-    characters are not searched for. Repeated documents are answered row by
+    Null and empty texts hold nothing, and such items are in no text. Repeated documents are answered row by
     row, items repeated under one id once. Without items the result is empty.
     """
     schema = "doc_id bigint, item_id bigint, edits bigint, passage string"

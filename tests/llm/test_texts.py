@@ -111,6 +111,16 @@ def test_benchmark_items(spark):
     assert decontamination.find_items(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(0, "Pi day?"), (1, "中国的首都是哪里"), (2, "cat"), (3, "?!")], "item_id bigint, text string")
+    texts = ["On pi day, we ate", "请问中国的首都是哪里呢？", "concatenate cats, bobcat", "cats: a cat", "pi days", "?!", "Cat", None]
+    found = decontamination.find_items(documents(spark, texts), items).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (0, 0, 0, "pi day"), (1, 1, 0, "中国的首都是哪里"), (3, 2, 0, "cat"), (6, 2, 0, "cat")
+    ]
+    assert {r.doc_id for r in decontamination.without_items(documents(spark, texts), items).collect()} == {2, 4, 5, 7}
+
+
 def test_toxicity_on_held_out_texts(spark):
     chance = random.Random(2)
     bad = ["grumblefoo", "zonkhead", "blatherskite"]  # made-up insults
