@@ -120,9 +120,10 @@ def cluster(vectors: DataFrame, clusters: int = 16, rounds: int = 3, seed: int =
     """
     chosen = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = vectors.orderBy(chosen, "vector").limit(clusters).select("vector").collect()
-    history = [np.array([row.vector for row in first], np.int64).reshape(len(first), -1)]
     if not first:
-        return Clusters(vectors.select("vec_id", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance")), history[0])
+        members = vectors.select("vec_id", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance"))
+        return Clusters(members, np.zeros((0, 0), np.int64))
+    history = [np.array([row.vector for row in first], np.int64)]
 
     unknown = [F.lit(0), F.lit(float("inf")), F.lit(0.0), F.lit(0)]
     state = vectors.select("vec_id", "vector", *(x.alias(name) for x, name in zip(unknown, ("cluster", "nearest", "second", "seen"), strict=True)))
