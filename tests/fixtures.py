@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from storeroll.schemas import SOURCE_SCHEMAS
 from storeroll.sources.tables import SourceTables
 
@@ -39,10 +42,13 @@ ROWS = {
 
 
 def golden_sources(spark, rows=None) -> SourceTables:
-    rows = rows or ROWS
-    return SourceTables.from_frames(
-        {name: spark.createDataFrame(data, SOURCE_SCHEMAS[name]) for name, data in rows.items()}
-    )
+    """The tables as Arrow data, which Spark keeps in the plan, so that no Python worker starts for a few rows."""
+
+    def frame(name, data):
+        schema = SOURCE_SCHEMAS[name]
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in data], to_arrow_schema(schema)), schema)
+
+    return SourceTables.from_frames({name: frame(name, data) for name, data in (rows or ROWS).items()})
 
 
 def loc(project_id, dataset_id):
