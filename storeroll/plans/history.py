@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeroll.schemas import CATALOG_VERSION
-from storeroll.sources.tables import conform
+from storeroll.sources.fs import stored
+from storeroll.sources.tables import conform, read_table
 
 VALUES = ("owner_id", "group_id", "source_file_count", "total_bytes", "deleted")
 
@@ -97,3 +98,72 @@ def storage_chargeback(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("month", "owner_id")
         .agg(F.sum(F.col("bytes").cast("double") * F.col("seconds") / 86400).alias("byte_days"))
     )
+
+
+def storage_at_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the owner of each import already stored at that moment, by the catalog version then in force.
+
+    Versions are added up by owner first, so an import meets one row. The list
+    of runs, one row per catalog run, is small enough to be held by every task.
+    """
+    versions = load_versions(spark, source_dir)
+    held = (
+        versions.where(F.col("deleted_at").isNull())
+        .groupBy(F.col("run_at").alias("held_at"), F.col("owner_id").alias("holder"))
+        .agg(F.count(F.lit(1)).alias("stored_filesets"), F.sum("total_bytes").cast("decimal(38,0)").alias("stored_bytes"))
+    )
+    force = runs(versions).select(F.col("run_at").alias("version_at"), "next_run")
+    begun = F.col("version_at") <= F.col("imported_at")
+    imports = (
+        read_table(spark, source_dir, "fileset")
+        .join(read_table(spark, source_dir, "event_log").toDF("creation_id", "imported_at"), "creation_id")
+        .join(F.broadcast(force), begun & (F.col("next_run").isNull() | (F.col("imported_at") < F.col("next_run"))), "left")
+    )
+    found = imports.join(held, (F.col("version_at") == F.col("held_at")) & F.col("owner_id").eqNullSafe(F.col("holder")), "left")
+    or_zero = lambda name, kind: F.when(F.col("version_at").isNotNull(), F.coalesce(name, F.lit(0).cast(kind))).alias(name)
+    return found.select(
+        F.col("id").alias("fileset_id"),
+        "owner_id",
+        "imported_at",
+        "version_at",
+        or_zero("stored_filesets", "bigint"),
+        or_zero("stored_bytes", "decimal(38,0)"),
+    )
+
+
+#: log2 of the cells of an owner sketch (standard error 0.6 %), and the size of a quantile sketch (rank error 0.2 %).
+OWNER_CELLS, QUANTILE_SIZE = 15, 1600
+
+
+def summarise_versions(versions: DataFrame) -> DataFrame:
+    """(run_at, owners, sizes): a sketch of the owners and one of the sizes of the active filesets of each version.
+
+    Both have a bounded size and can be merged, so ranges of versions are
+    answered without the versions, and a new version only adds a row.
+    """
+    active = F.col("deleted_at").isNull()
+    return versions.groupBy("run_at").agg(
+        F.hll_sketch_agg(F.when(active, F.col("owner_id")), OWNER_CELLS).alias("owners"),
+        F.kll_sketch_agg_bigint(F.when(active, F.col("total_bytes").cast("bigint")), QUANTILE_SIZE).alias("sizes"),
+    )
+
+
+def range_estimates(summaries: DataFrame) -> DataFrame:
+    """(from_run_at, to_run_at, owners, p50, p90, p99) for each two versions, from their summaries alone."""
+    ends = summaries.select("run_at")
+    ranges = ends.toDF("from_run_at").join(F.broadcast(ends.toDF("to_run_at")), F.col("from_run_at") <= F.col("to_run_at"))
+    merged = (
+        summaries.join(F.broadcast(ranges), F.col("run_at").between(F.col("from_run_at"), F.col("to_run_at")))
+        .groupBy("from_run_at", "to_run_at")
+        .agg(F.hll_union_agg("owners").alias("owners"), F.kll_merge_agg_bigint("sizes").alias("sizes"))
+    )
+    held = F.kll_sketch_get_n_bigint("sizes") > 0
+    quantile = lambda q: F.when(held, F.kll_sketch_get_quantile_bigint("sizes", F.lit(q)).cast("decimal(38,0)")).alias(f"p{round(q * 100)}")
+    return merged.select(
+        "from_run_at", "to_run_at", F.hll_sketch_estimate("owners").cast("double").alias("owners"), *map(quantile, (0.5, 0.9, 0.99))
+    )
+
+
+def size_sketch_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct owners and typical fileset sizes, estimated for any range of catalog versions."""
+    return range_estimates(stored(summarise_versions(load_versions(spark, source_dir)), "version-summaries"))

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from storeroll.plans import analytics, anomalies, catalog, diagnostics, history, inventory, reclaim, report
+from storeroll.plans import analytics, anomalies, archive, catalog, diagnostics, folders, growth, history, inventory, reclaim, report
 from storeroll.schemas import CATALOG_TEXT, CATALOG_VERSION, SOURCE_SCHEMAS
+from storeroll.streaming import sessions
 from tests.fixtures import ROWS
 
 SEEN = datetime(2024, 6, 1)
@@ -120,6 +121,12 @@ EXPECTED = {
     analytics.top_files_by_size: [(1, 100, "a.tif", 2000000, 1), (2, 101, "é.tif", 250000, 2)],
     analytics.approx_distinct_owners_by_project: [(400, 1.0), (401, 2.0)],
     analytics.owner_group_matrix: [(10, 20, "ana", "lab", 2, 2500000), (11, 20, "bo", "lab", 1, 0), (99, None, None, None, 1, 0)],
+    archive.archive_plan: [(20, 1, 1, SEEN, 1000000, 1000000)],
+    archive.owner_retention: [(10, 2, 1000070)],
+    folders.storage_by_folder: [("", 0, 3, 2250000), ("b", 1, 1, 2000000), ("x", 1, 2, 250000), (None, None, 1, 250000)],
+    growth.growth_breaks: [],
+    sessions.import_sessions: [(10, ROWS["event_log"][0][1], ROWS["event_log"][0][1], 1), (11, ROWS["event_log"][1][1], ROWS["event_log"][1][1], 1)],
+    history.storage_at_event: [(1, 10, ROWS["event_log"][0][1], None, None, None), (4, 11, ROWS["event_log"][1][1], None, None, None)],
     history.catalog_history: [(RUN1, 2, 0, 0, 0), (RUN2, 1, 1, 0, 1), (RUN3, 0, 1, 1, 1)],
     history.catalog_timeline: [
         (1, RUN1, RUN3, 10, 20, 2, 100, False),

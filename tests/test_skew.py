@@ -10,6 +10,7 @@ everything else.
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -20,10 +21,8 @@ from tests.oracle import compare
 from tests.test_oracle import sql_of
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
+def made_up_tables():
     rng = random.Random(11)
-    target = tmp_path_factory.mktemp("skewed")
     filesets = [(i, 1 if i % 3 == 0 else rng.randrange(2, 40), rng.randrange(5), i) for i in range(1, 301)]
     entries, images, links = [], [], []
     for n in range(3000):
@@ -34,7 +33,7 @@ def skewed_dir(spark, tmp_path_factory):
         images.append((n, 1 if n % 3 == 0 else rng.randrange(1, 320)))
         for _ in range(rng.randrange(3)):
             links.append((5 if rng.random() < 0.34 else rng.randrange(1, 60), n))
-    tables = {
+    return {
         "fileset": filesets,
         "filesetentry": entries,
         "originalfile": [(i, f"f{i}.TIF" if i % 2 else f"f{i}.tif", rng.choice([None, 0, -1, rng.randrange(10**9)])) for i in range(1, 2400)],
@@ -47,29 +46,99 @@ def skewed_dir(spark, tmp_path_factory):
         "experimentergroup": [(i, f"g{i}") for i in range(4)],
         "event_log": [(i, datetime(2020, 1, 1) + timedelta(days=i)) for i in range(1, 290)],
     }
-    for name, rows in tables.items():
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    target = tmp_path_factory.mktemp("skewed")
+    for name, rows in made_up_tables().items():
         spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).coalesce(3).write.parquet(str(target / f"{name}.parquet"))
     return str(target)
 
 
+def inventory_rows(tables):
+    """The storage record of each fileset, by plain loops: (owner, group, import time, files, images, loose images, bytes, file list, locations)."""
+    names = {table: dict(row[:2] for row in tables[table]) for table in ("dataset", "project", "experimenter", "experimentergroup", "event_log")}
+    files = {row[0]: row[1:] for row in tables["originalfile"]}
+    paths, datasets, projects, placed = defaultdict(dict), defaultdict(set), defaultdict(set), defaultdict(set)
+    for fileset, file, path in tables["filesetentry"]:
+        if file in files:
+            paths[fileset][file] = min(path, paths[fileset].get(file, path))
+    for dataset, image in tables["datasetimagelink"]:
+        datasets[image].add(dataset)
+    for project, dataset in tables["projectdatasetlink"]:
+        projects[dataset].add(project if project in names["project"] else None)
+    images = defaultdict(list)
+    for image, fileset in tables["image"]:
+        images[fileset].append(image)
+        placed[fileset] |= {(p, d) for d in datasets[image] if d in names["dataset"] for p in projects[d] or {None}}
+    records = {}
+    for fileset, owner, group, event in tables["fileset"]:
+        held = sorted(paths[fileset].items())
+        records[fileset] = (
+            (owner, names["experimenter"].get(owner)),
+            (group, names["experimentergroup"].get(group)),
+            names["event_log"].get(event),
+            len(held),
+            len(images[fileset]),
+            sum(not datasets[image] for image in images[fileset]),
+            sum(files[file][1] or 0 for file, _ in held),
+            [(files[file][0], path) for file, path in held],
+            [(p, names["project"].get(p), d, names["dataset"][d]) for p, d in sorted(placed[fileset], key=lambda x: (x[0] is None, x[0] or 0, x[1]))],
+        )
+    return records
+
+
+@pytest.fixture
+def few_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 @pytest.mark.parametrize(
     "name, job",
     [
-        ("fileset_inventory", inventory.fileset_inventory),
-        ("storage_by_owner", analytics.storage_by_owner),
-        ("storage_by_project", analytics.storage_by_project),
-        ("top_filesets_per_group", analytics.top_filesets_per_group),
         ("shared_files", diagnostics.shared_files),
         ("dangling_references", diagnostics.dangling_references),
         ("images_by_dataset", diagnostics.images_by_dataset),
     ],
 )
-def test_exact_under_skew(spark, skewed_dir, name, job):
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        compare(job(spark, skewed_dir), sql_of(name), skewed_dir)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+def test_exact_under_skew(spark, skewed_dir, few_partitions, name, job):
+    compare(job(spark, skewed_dir), sql_of(name), skewed_dir)
+
+
+def test_inventory_under_skew(spark, skewed_dir, few_partitions):
+    found = {
+        r.fileset_id: (
+            (r.owner_id, r.username),
+            (r.group_id, r.group_name),
+            r.imported_at,
+            r.source_file_count,
+            r.image_count,
+            r.uncontained_image_count,
+            r.total_bytes,
+            [tuple(x) for x in r.source_files],
+            [tuple(x) for x in r.locations],
+        )
+        for r in inventory.fileset_inventory(spark, skewed_dir).collect()
+    }
+    assert found == inventory_rows(made_up_tables())
+
+
+def test_totals_under_skew(spark, skewed_dir, few_partitions):
+    records = inventory_rows(made_up_tables())
+    owners, projects, groups = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0]), defaultdict(list)
+    for fileset, (owner, group, _, files, images, _, size, _, places) in records.items():
+        owners[owner] = [x + y for x, y in zip(owners[owner], (1, files, images, size))]
+        groups[group].append((-size, fileset))
+        for project in {place[:2] for place in places}:
+            projects[project] = [x + y for x, y in zip(projects[project], (1, size))]
+    found = {((r.owner_id, r.username), r.filesets, r.source_files, r.images, r.total_bytes) for r in analytics.storage_by_owner(spark, skewed_dir).collect()}
+    assert found == {(owner, *totals) for owner, totals in owners.items()}
+    assert {tuple(r) for r in analytics.storage_by_project(spark, skewed_dir).collect()} == {(*p, *totals) for p, totals in projects.items()}
+    top = {(r.group_id, r.group_name, r.rank, r.fileset_id, r.total_bytes) for r in analytics.top_filesets_per_group(spark, skewed_dir).collect()}
+    assert top == {(*g, i, f, -size) for g, rows in groups.items() for i, (size, f) in enumerate(sorted(rows)[:5], 1)}
 
 
 def test_components_under_skew(spark, skewed_dir):
