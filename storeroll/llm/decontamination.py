@@ -25,8 +25,6 @@ from storeroll.llm.text import alphanumeric_table, mapped, slices
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.05
-#: Shorter items say too little to allow edits: they must occur unchanged, as whole words.
-LEAST_CHARS = 24
 BLOCK_CHARS = 8 << 20
 #: Two characters with no word boundary between them; some scripts don't part words by spaces, so any place there is a boundary.
 _INSIDE_WORD = regex.compile(
@@ -81,7 +79,7 @@ class Items:
         self._pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(edit_rate * len(text)) if len(text) >= LEAST_CHARS else 0
+            budget = int(edit_rate * len(text))
             cuts = np.linspace(0, len(text), budget + 2).astype(int).tolist()
             for start, end in zip(cuts, cuts[1:]):
                 places.setdefault(text[start:end], []).append((len(self._patterns), start))
@@ -100,7 +98,7 @@ class Items:
                 start = end + 1 - length - offset
                 if (k, start) in seen or best.get(k, (1,))[0] == 0:
                     continue
-                if pattern.length < LEAST_CHARS:
+                if not budget:
                     if _whole_words(text, start, end + 1):
                         best[k] = 0, text[start : end + 1]
                     continue
@@ -149,8 +147,8 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE)
     ``docs`` has doc_id and text, ``items`` has item_id and text. Texts are
     compared in lower case with everything but letters and digits read as one
     space, and an item may differ by ``edit_rate`` times its length in single
-    character edits. The place with the fewest edits is reported. Items of
-    fewer than LEAST_CHARS characters must occur unchanged, as whole words.
+    character edits. The place with the fewest edits is reported. Items too
+    short for a single edit must occur unchanged, as whole words.
 
     Null and empty texts hold nothing, and such items are in no text. Repeated documents are answered row by
     row, items repeated under one id once. Without items the result is empty.

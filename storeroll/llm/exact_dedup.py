@@ -89,4 +89,4 @@ def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Rows without doc_id can't be named, so they stay.
     """
     copies = deduplicate(docs, DigestIndex(spark, new_work_dir(spark, "digest-index"))).where("NOT kept")
-    return docs.join(copies.select(F.col("doc_id").alias("_copy")), F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

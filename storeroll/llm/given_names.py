@@ -13,7 +13,7 @@ Carolyn Caterina Catherine Cathy Cecilia Céline Charlotte Chiara Chloe Chloé C
 Claudia Colette Concepción Connie Consuelo Cristina Cynthia Dagmar Daniela Danielle Deborah Debra Delphine Denise Diana
 Diane Dolores Donna Dora Doris Dorota Dorothy Edith Eileen Elaine Eleanor Elena Eleonora Elisa Elisabeth Elise Elizabeth
 Ella Ellen Elsa Emilia Emily Emma Erica Erika Esther Ethel Eva Evelyn Fatima Federica Fiona Franziska Francesca Françoise
-Freya Gabriela Gabriele Gabriella Gabrielle Geneviève Gertrud Giovanna Giulia Gladys Gloria Grace Greta Guadalupe Gudrun
+Freya Gabriela Gabriele Gabriella Gabrielle Geneviève Gertrud Giovanna Giulia Gladys Gloria Greta Guadalupe Gudrun
 Hanna Hannah Hanne Heather Heidi Heike Helen Helena Helene Hélène Helga Henrietta Hilda Ida Ilse Ines Inés Inge Ingrid
 Irene Irina Isabel Isabella Isabelle Jacqueline Jana Jane Janet Janice Jasmine Jean Jeanne Jelena Jennifer Jenny Jessica
 Jill Joan Joana Joanna Johanna Josefina Josephine Joyce Juana Judith Judy Julia Juliana Julie Juliette Justine Karen Karin

@@ -1,8 +1,9 @@
 """Mixing text sources to target weights, by drawing fixed-length blocks of words.
 
 Each source's documents are packed end to end into blocks of BLOCK words. The
-mix consists of output shards; each shard's slots are divided among the
-sources multinomially. A source's k-th draw takes the block at place k of a
+mix consists of output shards of equal size. A random order of all slots deals
+them out to the shards, so the counts of the sources in a shard are those of a
+multinomial draw under the condition that every source meets its target. A source's k-th draw takes the block at place k of a
 pseudorandom permutation of the source's block numbers, starting over with a
 new permutation when all blocks are used, and the drawn blocks are joined by
 number. Every random choice is a hash of the seed and the position, so a
@@ -27,16 +28,16 @@ SHUFFLE_ROUNDS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def running_start(rows: DataFrame, group: str, key: str, size: str, n_rows: int) -> DataFrame:
+def running_start(rows: DataFrame, group: str, keys: list[str], size: str, n_rows: int) -> DataFrame:
     """``rows`` with a column ``start``: the summed ``size`` of what comes before in its group.
 
-    Rows are ordered by a hash of ``key``. The sum is taken in two levels of
+    Rows are ordered by a hash of ``keys``, which name a row. The sum is taken in two levels of
     about the square root of all rows each, so that no task gets a whole group.
     """
     cells = max(1, math.isqrt(n_rows))
-    rows = rows.withColumn("_cell", F.pmod(F.xxhash64(key), F.lit(cells)))
+    rows = rows.withColumn("_cell", F.pmod(F.xxhash64(*keys), F.lit(cells)))
     before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(group, "_cell").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, "_cell").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     cell_starts = (
         rows.groupBy(group, "_cell")
         .agg(F.sum(size).alias("_sum"))
@@ -82,6 +83,11 @@ def permuted(number: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(SHUFFLE_ROUNDS - 1)), number, swap)
 
 
+def copy_number(text_hash: str) -> Column:
+    """Which of the rows with the same doc_id a row is, from 1; rows with equal texts and sources may stand for each other."""
+    return F.row_number().over(Window.partitionBy("doc_id").orderBy("source", text_hash)).alias("copy")
+
+
 def source_parts(docs: DataFrame) -> DataFrame:
     """(part, source, source_size): the sources numbered from 0 by code point, null last, with their summed ``size``."""
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -113,7 +119,8 @@ class Mix:
     ):
         self._spark, self._docs, self._seed = docs.sparkSession, docs, F.lit(seed)
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-        self.sizes = stored(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+        sizes = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("hash"))
+        self.sizes = stored(sizes.select("doc_id", copy_number("hash"), "source", "size"), "mix-sizes")
         weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("part") % len(weights) + 1).cast("int"))
         parts = source_parts(self.sizes).withColumn("weight", weight)
         total = F.sum("source_size").over(Window.partitionBy(F.lit(0))) * F.lit(float(share))
@@ -126,11 +133,11 @@ class Mix:
         self._draws = [row.draws for row in self.parts.orderBy("part").collect()]  # one for each source
 
     def packed(self) -> DataFrame:
-        """(part, block, doc_id, first, n_words): which words of which documents make up each block."""
+        """(part, block, doc_id, copy, first, n_words): which words of which documents make up each block."""
         packable = self.sizes.where("size > 0").join(
             F.broadcast(self.parts.select("part", F.col("source").alias("_source"))), F.col("source").eqNullSafe(F.col("_source"))
         )
-        placed = running_start(packable.select("part", "doc_id", "size"), "part", "doc_id", "size", self.sizes.count())
+        placed = running_start(packable.select("part", "doc_id", "copy", "size"), "part", ["doc_id", "copy"], "size", self.sizes.count())
         end = F.col("start") + F.col("size")
         pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))))
         first = F.greatest(F.col("block") * BLOCK, F.col("start"))
@@ -138,6 +145,7 @@ class Mix:
             "part",
             "block",
             "doc_id",
+            "copy",
             (first - F.col("start")).alias("first"),
             (F.least((F.col("block") + 1) * BLOCK, end) - first).alias("n_words"),
         )
@@ -155,37 +163,38 @@ class Mix:
         known = known.withColumn("draw", F.col("id") - (ends - F.col("draws")))
         epoch = F.floor(F.col("draw") / F.col("blocks"))
         return known.select(
-            F.pmod(F.xxhash64(self._seed, "id"), F.lit(shards)).alias("shard"),
+            F.floor(permuted(F.col("id"), F.lit(n), self._seed, F.lit("shards")) * shards / n).alias("shard"),
             F.col("id").alias("slot"),
             "part",
             permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), self._seed, F.col("part"), epoch).alias("block"),
         )
 
     def pieces(self) -> DataFrame:
-        """(shard, slot, part, block, doc_id, first, n_words): the mix as runs of words of documents."""
+        """(shard, slot, part, block, doc_id, copy, first, n_words): the mix as runs of words of documents."""
         return self.drawn().join(self.packed(), ["part", "block"])
 
     def documents(self) -> DataFrame:
-        """(doc_id, size, source_size, target, taken) for every document; taken: its words in the mix, repeats counted."""
-        taken = self.pieces().groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+        """(doc_id, size, source_size, target, taken) for every row of the documents; taken: its words in the mix, repeats counted."""
+        taken = self.pieces().groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).agg(F.sum("n_words").alias("taken"))
         sources = self.parts.select(F.col("source").alias("_source"), "source_size", "target")
         return (
             self.sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
-            .join(taken, "doc_id", "left")
+            .join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
         )
 
     def texts(self) -> DataFrame:
         """(shard, slot, source, doc_id, first, text): the mix with its words, ready to be written by shard."""
         words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-        runs = self.pieces().groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first", "n_words")).alias("runs"))
+        runs = self.pieces().groupBy("doc_id").agg(F.collect_list(F.struct("copy", "shard", "slot", "first", "n_words")).alias("runs"))
         cut = F.transform(
-            "runs",
+            F.filter("runs", lambda run: run["copy"] == F.col("copy")),
             lambda run: F.struct(
                 run.shard, run.slot, run.first, F.array_join(F.slice("words", (run.first + 1).cast("int"), run.n_words.cast("int")), " ").alias("text")
             ),
         )
-        texts = self._docs.select("doc_id", "source", words.alias("words")).join(runs, "doc_id")
+        texts = self._docs.select("doc_id", "source", words.alias("words"), F.xxhash64("text").alias("hash"))
+        texts = texts.select("doc_id", "source", "words", copy_number("hash")).join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
         return texts.select("doc_id", "source", F.inline(cut).alias("shard", "slot", "first", "text")).select(
             "shard", "slot", "source", "doc_id", "first", "text"
         )

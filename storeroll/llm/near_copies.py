@@ -266,5 +266,5 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     :func:`near_copies`, by which one changed word in fifty already tells two texts apart.
     Rows without doc_id can't be named, so they stay.
     """
-    copies = near_copies(docs, percent=80, shingle=5).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = near_copies(docs, percent=80, shingle=5).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

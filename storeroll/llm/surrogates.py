@@ -78,20 +78,30 @@ def _place(char: str) -> tuple[str, int] | None:
 
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|Господин|Госпожа"
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+#: Small words inside family names; they stay as they are.
+PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le", "el", "al", "bin", "ibn", "ter", "ten", "zu")
+#: The most common Chinese family names.
+HAN_FAMILIES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许韩冯邓曹彭曾肖田董潘袁蔡蒋余于杜叶程魏苏吕丁任卢姚沈钟姜崔谭陆范汪廖石金韦贾夏付方邹熊白孟秦邱侯江尹薛闫段雷龙黎史陶贺毛郝顾龚邵万覃武钱戴严莫孔向常汤"
+_NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-][\p{L}\p{M}]+)*"
+_FAMILY = rf"(?:(?:{'|'.join(PARTICLES)})\s+){{0,3}}{_NAME}"
+_HEX = r"[0-9A-Fa-f]{1,4}"
+_GIVEN = [form for names in GIVEN_NAMES for name in names for form in (name, name.upper())]
 ENTITY = regex.compile(
     r"(?P<email>[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+)"
+    rf"|(?<![\w:])(?P<long_address>(?:{_HEX}:){{7}}{_HEX}|(?=[\dA-Fa-f:]*\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w.]*\d)"
-    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
+    r"|(?<!\w)(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)(?!\w)"
+    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\w)"
     r"|(?<!\w)(?P<number>\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
-    rf"|(?<!\w)(?:{TITLES})\.? (?P<titled>{_NAME}(?: {_NAME}){{0,2}})"
-    rf"|(?<!\w)(?=\p{{Lu}})(?P<named>\L<given>(?:-{_NAME})? {_NAME})",
-    given=[name for names in GIVEN_NAMES for name in names],
+    rf"|(?<!\p{{Han}})(?P<han>[{HAN_FAMILIES}]\p{{Han}}{{1,2}})(?=先生|女士|小姐|教授|医生|\P{{Han}}|$)"
+    rf"|(?<!\w)(?:{TITLES})\.?\s+(?P<titled>{_FAMILY}(?: {_FAMILY}){{0,2}})"
+    rf"|(?<!\w)(?=\p{{Lu}})(?P<named>\L<given>(?:-{_NAME})?(?:\s+(?:\L<given>|\p{{Lu}}\.)(?=\s+\p{{Lu}}))*\s+{_FAMILY})",
+    given=_GIVEN,
 )
 #: The values of each part of a network address, by the number of its digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 #: What a text must contain to hold any entity; a cheap test before the search.
-HINT = rf"@|\d[\d() .-]{{5,}}\d|(?:{TITLES})\.? |(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})[ -]"
+HINT = rf"@|\d[\d() .-]{{5,}}\d|[0-9A-Fa-f]:[0-9A-Fa-f:]+:|[A-Z]{{2}}\d\d ?[A-Z\d]|[{HAN_FAMILIES}]|(?:{TITLES})\.?\s|(?:{'|'.join(_GIVEN)})[\s-]"
 
 
 def _luhn(value: str) -> bool:
@@ -99,6 +109,12 @@ def _luhn(value: str) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
+def account_rest(text: str) -> int:
+    """What the check digits of an international account number are chosen by: 1 for a valid one."""
+    plain = text.replace(" ", "")
+    return int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97
+
+
 class Surrogates:
     """Surrogates under one secret key."""
 
@@ -179,13 +195,20 @@ class Surrogates:
             return f"{self.value('local', local)}@{self.value('domain', domain)}{dot}{top}"
         if kind == "address":
             return self._address(text)
+        if kind == "long_address":
+            digits = text.replace(":", "")
+            number = self._next(int(digits, 16), 16 ** len(digits), f"long address {len(digits)}")
+            new = iter(f"{number:0{len(digits)}{'X' if text.isupper() else 'x'}}")
+            return "".join(char if char == ":" else next(new) for char in text)
+        if kind == "account":
+            return text[:2] + self.value(f"account {text[:2]}", text[2:], lambda x: account_rest(text[:2] + x) == account_rest(text))
         if kind == "phone" and text[0] == "+":
             country = regex.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
             return country + self.value(f"phone {country}", text[len(country) :])
         if kind == "number":
             return self.value(kind, text, lambda x: _luhn(x) == _luhn(text))
         if kind in ("titled", "named"):
-            return regex.sub(r"\p{L}+", lambda m: self.word(m[0]), text)
+            return regex.sub(r"\p{L}+", lambda m: m[0] if m[0] in PARTICLES else self.word(m[0]), text)
         return self.value(kind, text)
 
     def replace(self, text: str) -> tuple[str, int]:
@@ -193,34 +216,30 @@ class Surrogates:
 
         Words of a name found in the text are also replaced where they stand alone.
         """
-        names: set[str] = set()
-        n = 0
-
-        def change(match: regex.Match) -> str:
-            nonlocal n
-            n += 1
-            kind = match.lastgroup
-            start = match.start(kind) - match.start()
-            if kind in ("titled", "named"):
-                names.update(regex.findall(r"\p{L}{3,}", match[kind]))
-            return match[0][:start] + self.of(kind, match[kind])
-
-        if any(match.lastgroup in ("titled", "named") and not names.update(regex.findall(r"\p{L}{3,}", match[match.lastgroup])) for match in list(ENTITY.finditer(text))):
-            alone = regex.compile(rf"(?<!\w)(?P<titled>{'|'.join(sorted(names, key=lambda x: (-len(x), x)))})(?!\w)")
-            ends, parts = 0, []
-            for match in ENTITY.finditer(text):
-                parts += [alone.sub(change, text[ends : match.start()]), change(match)]
+        matches = list(ENTITY.finditer(text))
+        named = [match[match.lastgroup] for match in matches if match.lastgroup in ("titled", "named")]
+        names = {part for name in named for part in regex.findall(r"\p{L}{3,}", name)} - set(PARTICLES)
+        alone = regex.compile(rf"(?<!\w)(?:{'|'.join(sorted(names, key=lambda x: (-len(x), x)))})(?!\w)") if names else None
+        parts, ends, n = [], 0, len(matches)
+        for match in [*matches, None]:
+            between = text[ends : match.start(match.lastgroup) if match else None]
+            if alone:
+                between, more = alone.subn(lambda found: self.word(found[0]), between)
+                n += more
+            parts.append(between)
+            if match:
+                parts.append(self.of(match.lastgroup, match[match.lastgroup]))
                 ends = match.end()
-            return "".join([*parts, alone.sub(change, text[ends:])]), n
-        return ENTITY.sub(change, text), n
+        return "".join(parts), n
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` (doc_id, text) as (doc_id, text, n_replaced), with surrogates for personal data.
 
     Replaced are e-mail and network addresses, phone numbers, long numbers
-    such as those of cards, and names of persons after a title or with a
-    common given name. Everything else stays as it is. The same ``key`` gives
+    such as those of cards and accounts, and names of persons after a title,
+    with a common given name, or with a common Chinese family name where other
+    characters set them off. Everything else stays as it is. The same ``key`` gives
     the same surrogates in every run and document.
 
     A null text stays null with 0 replacements. Repeated rows are treated

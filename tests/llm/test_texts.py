@@ -11,9 +11,11 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeroll.llm import decontamination, licenses, mixing, secrets, surrogates, token_counts, toxicity
+from storeroll.llm import decontamination, licenses, mixing, near_copies, secrets, surrogates, token_counts, toxicity
 from tests.llm.rows import documents, odd_texts, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,7 +101,7 @@ def test_benchmark_items(spark):
     expected = {}
     for d, text in enumerate(plain(texts)):
         for i, item in enumerate(plain(items)):
-            if len(item) >= decontamination.LEAST_CHARS and len(text) < 5000:
+            if int(decontamination.EDIT_RATE * len(item)) and len(text) < 5000:
                 edits = distance(item, text)
                 if edits <= int(decontamination.EDIT_RATE * len(item)):
                     expected[d, i] = edits
@@ -121,6 +123,30 @@ def test_short_benchmark_items(spark):
     assert {r.doc_id for r in decontamination.without_items(documents(spark, texts), items).collect()} == {2, 4, 5, 7}
 
 
+def test_one_edit_in_a_benchmark_item_of_21_characters(spark):
+    items = spark.createDataFrame([(0, "who painted guernica?"), (1, "who painted the mural")], "item_id bigint, text string")
+    texts = ["Q: who painted guernika", "who painted guernica", "who paint guernika", "then who painted the murals"]
+    found = decontamination.find_items(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 0, 1), (1, 0, 0), (3, 1, 0)]
+
+
+def test_rows_with_one_doc_id_are_mixed_row_by_row(spark):
+    docs = documents(spark, [" ".join(prose(i, 300)) for i in range(20)]).withColumn("doc_id", F.col("doc_id") % 5)
+    mix = mixing.Mix(docs.unionByName(docs.where("n = 7 AND doc_id = 1")))
+    rows = mix.documents().collect()
+    assert len(rows) == 24 and all(r.size == 300 and r.taken <= 600 for r in rows)
+    texts = mix.texts().collect()
+    assert sum(len(r.text.split()) for r in texts) == sum(r.taken for r in rows)
+
+
+def test_shards_have_equal_size(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 8)
+    monkeypatch.setattr(mixing, "BLOCK", 16)
+    shards = mixing.Mix(documents(spark, [" ".join(prose(i, 90)) for i in range(60)])).drawn().groupBy("shard").count().collect()
+    sizes = [row["count"] for row in shards]
+    assert len(sizes) > 20 and max(sizes) - min(sizes) <= 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     chance = random.Random(2)
     bad = ["grumblefoo", "zonkhead", "blatherskite"]  # made-up insults
@@ -193,8 +219,6 @@ def test_mix_has_the_words_of_its_documents(spark):
 
 
 def test_permutations(spark):
-    from pyspark.sql import functions as F
-
     for n in (1, 2, 7, 500):
         rows = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(3)).alias("x")).collect()
         assert sorted(r.x for r in rows) == list(range(n))
@@ -260,12 +284,79 @@ def test_personal_data_in_any_script():
         assert n == 1 and not set(re.findall(r"\w+", name)) & set(re.findall(r"\w+", text))
 
 
+# Persons and numbers are made up.
+@pytest.mark.parametrize(
+    "text, gone",
+    [
+        ("then James McDonald left", "James McDonald"),
+        ("Mr. MacArthur and MacArthur", "MacArthur"),
+        ("Mary Ann Smith-Jones wrote", "Mary Ann Smith Jones"),
+        ("Mr. O'Brien, hello", "Brien"),
+        ("signed JAMES MILLER", "JAMES MILLER"),
+        ("ask Dr. van der Berg now", "Berg"),
+        ("by James\nMiller", "James Miller"),
+        ("联系人：李雷。", "李雷"),
+        ("call 555.123.4567 now", "555.123.4567"),
+        ("pay to DE89 3704 0044 0532 0130 00 today", "3704 0044 0532 0130"),
+        ("from 2001:db8:85a3::8a2e:370:7334 on", "2001:db8:85a3::8a2e:370:7334 85a3 8a2e 7334"),
+    ],
+)
+def test_whole_names_and_numbers_are_replaced(text, gone):
+    new, n = surrogates.Surrogates(b"key").replace(text)
+    assert n >= 1 and len(new.split()) == len(text.split())
+    assert not [part for part in gone.split() if part in new]
+
+
+def test_what_surrogates_leave_alone():
+    s = surrogates.Surrogates(b"key")
+    for text in ("Grace Period ends", "at 12:30:45 on 2024-01-02", "a::b and std::vector", "van der Waals force", "version 1.2.3.4.5", "中国的首都"):
+        assert s.replace(text) == (text, 0)
+    account = "GB82 WEST 1234 5698 7654 32"
+    new = s.of("account", account)
+    assert new != account and new[:2] == "GB" and surrogates.account_rest(new) == surrogates.account_rest(account) == 1
+
+
 def test_words_next_to_a_finding(spark):
     texts = ["0123456789abcdef0", "Key: 0123456789abcdef0 End", None, ""]
     found = {r.doc_id: (r.place, r.before, r.after) for r in secrets.candidates(documents(spark, texts)).collect()}
     assert found == {0: (0, "", ""), 1: (1, "key", "end")}
 
 
+# All credentials below are made up.
+def test_secrets_of_many_forms_without_labels(spark):
+    """Half of the documents hold a secret of one of six forms, the others something that looks alike."""
+    chance = random.Random(4)
+    some = lambda n, chars="0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ": "".join(chance.choices(chars, k=n))
+    secret = [
+        lambda: f'token = "{some(40, "0123456789abcdef")}"',
+        lambda: f"aws AKIA{some(16, '0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ')}",
+        lambda: f"clone with ghp_{some(36)}",
+        lambda: f'"api_key": "{some(32)}"',
+        lambda: f"password: {some(7, 'abcdefgh')}{some(3, '0123456789')}",
+        lambda: f"chat xoxb-{some(12, '0123456789')}-{some(24)}",
+    ]
+    decoy = ["number 4111111111111111", "the internationalisation", "see commit-message-guidelines", "the key idea", "token ring", "2024-01-02/2024-03-04"]
+    texts = []
+    for i in range(480):
+        words = prose(i, 30, 300)
+        words.insert(9, secret[i // 2 % 6]() if i % 2 else chance.choice(decoy))
+        texts.append(" ".join(words))
+    found = {r.doc_id for r in secrets.find_secrets(documents(spark, texts + odd_texts())).collect()}
+    caught = [sum(i in found for i in range(480) if i % 2 and i // 2 % 6 == form) for form in range(6)]
+    assert min(caught) >= 36  # of 40 each
+    assert len([i for i in found if i % 2 == 0 or i >= 480]) <= 5
+
+
+def test_secrets_after_an_observation(spark):
+    """An observation makes the session one that can't be sent to tasks."""
+    docs = documents(spark, [f'token = "{i * 0x9E3779B97F4A7C15F39CC0605CEDC835:040x}" and plain number 4111111111111{i:03}' for i in range(100, 140)])
+    seen = Observation()
+    docs.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 40}
+    near_copies.near_copies(docs).count()
+    assert secrets.find_secrets(docs).count() == 40
+
+
 def test_secrets_on_held_out_documents(spark):
     chance = random.Random(4)
     texts, truth = [], []
