@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 
 from storeroll.operators.running import with_running_sums
-from storeroll.plans import growth, history, overlaps
+from storeroll.plans import growth, history, overlaps, series
 from storeroll.schemas import CATALOG_VERSION, SOURCE_SCHEMAS
 from storeroll.streaming import counters, sessions
 
@@ -119,3 +119,19 @@ def test_estimates_of_ranges_come_from_summaries(spark):
 def test_clearest_break(counts, expected):
     found = growth.clearest_break(counts)
     assert found == (expected and pytest.approx(expected))
+
+
+def test_series_with_missing_files(spark):
+    names = {
+        1: ["a_1.tif", "A_0002.TIF", "a_5.tif", "a_7.tif", "a_7.tif", "b1.tif", "b2.tif", None, "none.tif", "c9"],
+        2: ["t1_z3.ome.tif", "t1_z5.ome.tif", "x.1", "x.5", "8", "10", "9" * 19, "n" + "0" * 17 + "1", "n3", "line\n1 a", "line\n3 a"],
+    }
+    rows = [(fileset, name) for fileset, some in names.items() for name in some]
+    found = series.missing_numbers(series.numbered(spark.createDataFrame(rows, "fileset_id bigint, original_name string"))).collect()
+    assert {(r.fileset_id, r.series, r.found, r.missing, tuple(map(tuple, r.gaps))) for r in found} == {
+        (1, "a_#.tif", 4, 3, ((3, 4), (6, 6))),
+        (2, "t1_z#.ome.tif", 2, 1, ((4, 4),)),
+        (2, "#", 2, 1, ((9, 9),)),
+        (2, "n#", 2, 1, ((2, 2),)),
+        (2, "line\n# a", 2, 1, ((2, 2),)),
+    }
