@@ -83,9 +83,9 @@ def permuted(number: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(SHUFFLE_ROUNDS - 1)), number, swap)
 
 
-def copy_number(text_hash: str) -> Column:
+def copy_number(key: str) -> Column:
     """Which of the rows with the same doc_id a row is, from 1; rows with equal texts and sources may stand for each other."""
-    return F.row_number().over(Window.partitionBy("doc_id").orderBy("source", text_hash)).alias("copy")
+    return F.row_number().over(Window.partitionBy(key).orderBy("source", "hash")).alias("copy")
 
 
 def source_parts(docs: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ class Mix:
         self._spark, self._docs, self._seed = docs.sparkSession, docs, F.lit(seed)
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
         sizes = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("hash"))
-        self.sizes = stored(sizes.select("doc_id", copy_number("hash"), "source", "size"), "mix-sizes")
+        self.sizes = stored(sizes.select("doc_id", copy_number("doc_id"), "source", "size"), "mix-sizes")
         weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("part") % len(weights) + 1).cast("int"))
         parts = source_parts(self.sizes).withColumn("weight", weight)
         total = F.sum("source_size").over(Window.partitionBy(F.lit(0))) * F.lit(float(share))
@@ -186,16 +186,17 @@ class Mix:
     def texts(self) -> DataFrame:
         """(shard, slot, source, doc_id, first, text): the mix with its words, ready to be written by shard."""
         words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-        runs = self.pieces().groupBy("doc_id").agg(F.collect_list(F.struct("copy", "shard", "slot", "first", "n_words")).alias("runs"))
+        key = F.struct("doc_id").alias("key")  # equal for two null ids, so that one shuffle of the texts serves numbering and join
+        runs = self.pieces().groupBy(key).agg(F.collect_list(F.struct("copy", "shard", "slot", "first", "n_words")).alias("runs"))
         cut = F.transform(
             F.filter("runs", lambda run: run["copy"] == F.col("copy")),
             lambda run: F.struct(
                 run.shard, run.slot, run.first, F.array_join(F.slice("words", (run.first + 1).cast("int"), run.n_words.cast("int")), " ").alias("text")
             ),
         )
-        texts = self._docs.select("doc_id", "source", words.alias("words"), F.xxhash64("text").alias("hash"))
-        texts = texts.select("doc_id", "source", "words", copy_number("hash")).join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-        return texts.select("doc_id", "source", F.inline(cut).alias("shard", "slot", "first", "text")).select(
+        texts = self._docs.select(key, "source", words.alias("words"), F.xxhash64("text").alias("hash"))
+        texts = texts.select("key", "source", "words", copy_number("key")).join(runs, "key")
+        return texts.select("key.doc_id", "source", F.inline(cut).alias("shard", "slot", "first", "text")).select(
             "shard", "slot", "source", "doc_id", "first", "text"
         )
 
