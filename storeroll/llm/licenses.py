@@ -1,7 +1,8 @@
-"""License notices in texts, found by an exact set-similarity join with notice templates.
+"""License notices and whole license texts, found by an exact set-similarity join with templates.
 
-Texts are read as overlapping blocks of words. A block matches a template
-when it holds at least a given share of the template's distinct words.
+Texts are read as overlapping blocks of words, longer ones for longer
+templates. A block matches a template when it holds at least a given share of
+the template's distinct words.
 Template words are ordered by how often they occur in the whole corpus,
 rarest first, and three exact filters leave few blocks to compare:
 
@@ -10,7 +11,7 @@ rarest first, and three exact filters leave few blocks to compare:
 - length: a match has at least as many words as must be shared;
 - position: of the words from the first shared one on, enough must be left.
 
-The templates are a stated list of a few hundred words at most, so they and
+The templates are a stated list that doesn't grow with the corpus, so they and
 the counts of their words travel with the tasks.
 """
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,7 @@ from pyspark.sql import functions as F
 
 from storeroll.llm.text import alphanumeric_table, mapped, slices, split_words
 
-STRIDE = 32
-BLOCK = 2 * STRIDE
+SHORTEST_STRIDE = 32
 CONTAINMENT = 0.9
 
 
@@ -41,15 +42,32 @@ class Template:
     words: tuple[str, ...]
     phrase: bool = False
 
+    @property
+    def stride(self) -> int:
+        """Blocks start every so many words and are twice as long, so the whole template fits into one."""
+        return max(SHORTEST_STRIDE, 1 << (len(self.words) - 1).bit_length())
+
 
 def template(label: str, text: str, phrase: bool = False) -> Template:
     words, _ = split_words(mapped(pa.array([text]), alphanumeric_table()))
-    if not 0 < len(words) <= STRIDE:
-        raise ValueError(f"a template has 1 to {STRIDE} words: {text!r}")
+    if not len(words):
+        raise ValueError(f"a template needs words: {text!r}")
     return Template(label, tuple(words.to_pylist()), phrase)
 
 
-#: Names that stand for a license wherever they occur, and the usual short notices.
+def templates_in(texts: DataFrame) -> tuple[Template, ...]:
+    """A template for each row of ``texts`` (label, text), a list of license texts; texts without words are left out."""
+    rows = texts.select("label", "text").where(F.col("label").isNotNull() & F.col("text").rlike("[^\\x00-\\x2F:-`{-\\x7F]"))
+    return tuple(template(row.label, row.text) for row in rows.distinct().orderBy("label", "text").toLocalIterator())
+
+
+def _whole_licenses() -> tuple[Template, ...]:
+    """The short licenses that are usually copied whole; each file is named for its label."""
+    held = sorted(files("storeroll.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return tuple(template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in held)
+
+
+#: Names that stand for a license wherever they occur, the usual short notices, and whole licenses.
 TEMPLATES = (
     template("mit", "mit license", phrase=True),
     template("apache", "apache license", phrase=True),
@@ -61,6 +79,7 @@ TEMPLATES = (
     template("cc-by-sa", "licensed under CC BY-SA 4.0"),
     template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     template("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *_whole_licenses(),
 )
 
 MATCHES = "array<struct<label: string, phrase: boolean, first_word: bigint, containment: double>>"
@@ -97,9 +116,8 @@ def find_licenses(
     lower-cased in A-Z. A phrase gives one match for each place where its
     words stand consecutively, with the place's first word (from 0). Another
     template gives one match for each block with at least ``containment`` of
-    its distinct words, with the block's first word; blocks of BLOCK words
-    start every STRIDE words, so a notice of up to STRIDE words lies whole in
-    one of them.
+    its distinct words, with the block's first word and the containment. Blocks
+    start every ``Template.stride`` words.
 
     A null or empty text has no words and no matches. Repeated rows are
     answered row by row; other columns are ignored.
@@ -107,51 +125,54 @@ def find_licenses(
     vocabulary = sorted({word for t in templates for word in t.words})
     counts = _word_counts(docs, vocabulary)
     place = {word: i for i, word in enumerate(vocabulary)}
-    wanted = []
+    by_rare_word: dict[int, dict[int, list[tuple]]] = {t.stride: {} for t in templates}
     for t in templates:
         ids = sorted({place[word] for word in t.words}, key=lambda i: (counts[i], i))
         needed = len(ids) if t.phrase else math.ceil(containment * len(ids) - 1e-9)
-        wanted.append((t, np.array([place[word] for word in t.words]), ids, needed))
+        rank = {word: i for i, word in enumerate(ids)}
+        for word in ids[: len(ids) - needed + 1]:
+            by_rare_word[t.stride].setdefault(word, []).append((t, np.array([place[w] for w in t.words]), rank, needed))
 
-    def matches_in(ids: np.ndarray, block: int) -> list[dict]:
+    def matches_in(ids: np.ndarray, stride: int, block: int) -> list[dict]:
         """ids: of all words of the text."""
-        start = block * STRIDE
-        held = ids[start : start + BLOCK]
+        start = block * stride
+        held = ids[start : start + 2 * stride]
         present = set(held[held >= 0].tolist())
+        rare = by_rare_word[stride]
         found = []
-        for t, words, ordered, needed in wanted:
-            first = next((i for i in range(len(ordered) - needed + 1) if ordered[i] in present), None)
-            if first is None or len(held) < needed or len(present) < needed or len(ordered) - first < needed:
-                continue
-            shared = sum(i in present for i in ordered[first:])
-            if shared < needed:
-                continue
-            if not t.phrase:
-                found.append({"label": t.label, "phrase": False, "first_word": start, "containment": shared / len(ordered)})
-                continue
-            places = np.ones(max(0, min(STRIDE, len(held) - len(words) + 1)), bool)
-            for offset, word in enumerate(words):
-                places &= held[offset : offset + len(places)] == word
-            found += [
-                {"label": t.label, "phrase": True, "first_word": start + int(p), "containment": 1.0}
-                for p in np.flatnonzero(places)
-            ]
+        for seed in sorted(present & rare.keys()):
+            for t, words, rank, needed in rare[seed]:
+                if len(present) < needed or len(rank) - rank[seed] < needed:
+                    continue
+                shared = present & rank.keys()
+                # The rarest shared word alone answers for the template, so that it matches once.
+                if len(shared) < needed or min(rank[word] for word in shared) != rank[seed]:
+                    continue
+                if not t.phrase:
+                    found.append({"label": t.label, "phrase": False, "first_word": start, "containment": len(shared) / len(rank)})
+                    continue
+                places = np.ones(max(0, min(stride, len(held) - len(words) + 1)), bool)
+                for offset, word in enumerate(words):
+                    places &= held[offset : offset + len(places)] == word
+                found += [
+                    {"label": t.label, "phrase": True, "first_word": start + int(p), "containment": 1.0}
+                    for p in np.flatnonzero(places)
+                ]
         return found
 
-    rare = np.zeros(len(vocabulary) + 1, bool)
-    for _, _, ordered, needed in wanted:
-        rare[ordered[: len(ordered) - needed + 1]] = True
-
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids, bounds = _word_ids(batch, pa.array(vocabulary))
-            seeds = np.flatnonzero(rare[ids])
-            texts = np.searchsorted(bounds, seeds, side="right") - 1
-            blocks = (seeds - bounds[texts]) // STRIDE
-            pairs = np.unique(np.stack([np.r_[texts, texts], np.r_[blocks, np.maximum(blocks - 1, 0)]], 1), axis=0)
             matches: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for text, block in pairs.tolist():
-                matches[text] += matches_in(ids[bounds[text] : bounds[text + 1]], block)
+            for stride, rare in by_rare_word.items():
+                is_rare = np.zeros(len(vocabulary) + 1, bool)
+                is_rare[list(rare)] = True
+                seeds = np.flatnonzero(is_rare[ids])
+                texts = np.searchsorted(bounds, seeds, side="right") - 1
+                blocks = (seeds - bounds[texts]) // stride
+                pairs = np.unique(np.stack([np.r_[texts, texts], np.r_[blocks, np.maximum(blocks - 1, 0)]], 1), axis=0)
+                for text, block in pairs.tolist():
+                    matches[text] += matches_in(ids[bounds[text] : bounds[text + 1]], stride, block)
             kind = pa.list_(
                 pa.struct(
                     [("label", pa.string()), ("phrase", pa.bool_()), ("first_word", pa.int64()), ("containment", pa.float64())]

@@ -68,6 +68,42 @@ def test_licenses(spark):
     assert not found[n + 5].matches
 
 
+def test_templates_of_any_length_equal_a_comparison_of_all_blocks(spark):
+    chance = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = [" ".join(chance.choices(vocabulary, k=n)) for n in (1, 32, 33, 250, 700)]
+    rows = [(f"l{i}", text) for i, text in enumerate(texts)] + [("l1", texts[1]), ("none", " .,"), ("none", None), (None, "x")]
+    wanted = licenses.templates_in(spark.createDataFrame(rows, "label string, text string"))
+    assert [(t.label, len(t.words)) for t in wanted] == [("l0", 1), ("l1", 32), ("l2", 33), ("l3", 250), ("l4", 700)]
+    docs = odd_texts()
+    for _ in range(60):
+        words = chance.choice(texts).split()
+        for _ in range(chance.randrange(1 + len(words) // 4)):
+            words[chance.randrange(len(words))] = chance.choice(["the", "w7"])
+        docs.append(" ".join(["the"] * chance.randrange(900) + words + ["w5"] * chance.randrange(50)))
+    found = {r.doc_id: r for r in licenses.find_licenses(documents(spark, docs), wanted).collect()}
+    total = 0
+    for i, text in enumerate(docs):
+        words, expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()), []
+        for t in wanted:
+            whole = set(t.words)
+            for start in range(0, len(words), t.stride):
+                share = len(whole & set(words[start : start + 2 * t.stride])) / len(whole)
+                expected += [(t.label, start, share)] * (share >= 0.9)
+        assert sorted((m.label, m.first_word, m.containment) for m in found[i].matches) == sorted(expected)
+        total += len(expected)
+    assert total > 60
+
+
+def test_whole_licenses(spark):
+    """A copied license is found although its heading, its owner and a few words differ."""
+    held = [t for t in licenses.TEMPLATES if len(t.words) > 60]
+    assert {t.label for t in held} == {"bsd", "isc", "mit", "zlib"}
+    texts = ["word " * 77 + "Copyright 2020 A. Person\n" + " ".join(t.words).replace("copyright", "(c)") + " more" * 90 for t in held]
+    for t, row in zip(held, sorted(licenses.find_licenses(documents(spark, texts)).collect()), strict=True):
+        assert {m.label for m in row.matches} == {t.label}
+
+
 def distance(pattern, text):
     row = list(range(len(pattern) + 1))
     best = row[-1]
