@@ -104,6 +104,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     seeds = Marks(_anchor_counts(docs, length).where("n > 1"))
     passages = stored(_extended(docs, seeds, length), "passages")
     again = passages.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    again = stored(again, "repeated-passages")  # a join of two tables can split a popular passage, one with a grouping can't
     return passages.join(again, "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
