@@ -68,6 +68,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = batch.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     index.add(groups)
     stays = groups.drop("keep_id").join(index.rows(), "digest")
+    stays = stored(stays, "kept-digests")  # a join of two tables can split a large group of copies, one with a grouping can't
     return batch.join(stays, "digest").select(
         "doc_id",
         "keep_id",
