@@ -231,5 +231,5 @@ def test_unusual_imports(spark):
     m = spark.createDataFrame(rows, "fileset_id bigint, owner_id bigint, group_id bigint, source_file_count bigint, total_bytes decimal(38,0)")
     found = {(r.finding, r.fileset_id) for r in anomalies.size_anomalies(m).where("scope != 'group'").collect()}
     assert found == {("large", 14), ("large", 21), ("repeated", 40), ("repeated", 42)}
-    first = anomalies.size_anomalies(m).where("finding = 'large' AND scope = 'owner' AND rank = 1").first()
+    first = anomalies.size_anomalies(m).where("finding = 'large' AND scope = 'owner'").orderBy("value", ascending=False).first()
     assert (first.fileset_id, first.value, round(first.typical)) == (21, 10_000_000.0, 10)
