@@ -9,7 +9,7 @@ new permutation when all blocks are used, and the drawn blocks are joined by
 number. Every random choice is a hash of the seed and the position, so a
 task that is run again draws the same.
 
-Everything is an expression on DataFrame columns; only one row per source
+Everything is an expression on DataFrame columns; only the number of slots
 passes through the Spark driver.
 """
 
@@ -130,12 +130,12 @@ class Mix:
             "part", "source", "source_size", "target", blocks.cast("bigint").alias("blocks"), draws.cast("bigint").alias("draws")
         )
         self.parts = stored(parts, "mix-sources")
-        self._draws = [row.draws for row in self.parts.orderBy("part").collect()]  # one for each source
+        self._slots = self.parts.agg(F.coalesce(F.sum("draws"), F.lit(0))).first()[0]
 
     def packed(self) -> DataFrame:
         """(part, block, doc_id, copy, first, n_words): which words of which documents make up each block."""
         packable = self.sizes.where("size > 0").join(
-            F.broadcast(self.parts.select("part", F.col("source").alias("_source"))), F.col("source").eqNullSafe(F.col("_source"))
+            self.parts.select("part", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source"))
         )
         placed = running_start(packable.select("part", "doc_id", "copy", "size"), "part", ["doc_id", "copy"], "size", self.sizes.count())
         end = F.col("start") + F.col("size")
@@ -152,33 +152,36 @@ class Mix:
 
     def drawn(self) -> DataFrame:
         """(shard, slot, part, block): the block that each slot of the mix takes."""
-        n = sum(self._draws)
+        n = self._slots
         shards = max(1, math.ceil(n / SHARD_BLOCKS))
-        bounds = [sum(self._draws[: i + 1]) for i in range(len(self._draws))]
-        slots = self._spark.range(n).withColumn(
-            "part", F.size(F.filter(F.array(*map(F.lit, bounds)) if bounds else F.array(F.lit(0)), lambda b: b <= F.col("id")))
-        )
-        known = slots.join(F.broadcast(self.parts.select("part", "blocks", "draws")), "part")
-        ends = F.element_at(F.array(*map(F.lit, bounds or [0])), F.col("part") + 1)
-        known = known.withColumn("draw", F.col("id") - (ends - F.col("draws")))
+        before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = self.parts.withColumn("first_slot", F.coalesce(F.sum("draws").over(before), F.lit(0))).where("draws > 0")
+        # Runs of draws are dealt to all tasks before they are spelled out, as one source may have most of them.
+        last_run = F.floor((F.col("draws") - 1) / SHARD_BLOCKS)
+        runs = parts.withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), last_run)))
+        runs = runs.repartition(self._spark.sparkContext.defaultParallelism, "part", "run")
+        last_draw = F.least((F.col("run") + 1) * SHARD_BLOCKS, F.col("draws")) - 1
+        draws = runs.withColumn("draw", F.explode(F.sequence(F.col("run") * SHARD_BLOCKS, last_draw)))
+        slot = F.col("first_slot") + F.col("draw")
         epoch = F.floor(F.col("draw") / F.col("blocks"))
-        return known.select(
-            F.floor(permuted(F.col("id"), F.lit(n), self._seed, F.lit("shards")) * shards / n).alias("shard"),
-            F.col("id").alias("slot"),
+        return draws.select(
+            F.floor(permuted(slot, F.lit(n), self._seed, F.lit("shards")) * shards / n).alias("shard"),
+            slot.alias("slot"),
             "part",
             permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), self._seed, F.col("part"), epoch).alias("block"),
         )
 
     def pieces(self) -> DataFrame:
         """(shard, slot, part, block, doc_id, copy, first, n_words): the mix as runs of words of documents."""
-        return self.drawn().join(self.packed(), ["part", "block"])
+        # Spark takes the slots for as small as the list of sources they are made from, and would broadcast them.
+        return self.drawn().hint("merge").join(self.packed(), ["part", "block"])
 
     def documents(self) -> DataFrame:
         """(doc_id, size, source_size, target, taken) for every row of the documents; taken: its words in the mix, repeats counted."""
         taken = self.pieces().groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).agg(F.sum("n_words").alias("taken"))
         sources = self.parts.select(F.col("source").alias("_source"), "source_size", "target")
         return (
-            self.sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
+            self.sizes.join(sources, F.col("source").eqNullSafe(F.col("_source")))
             .join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
         )
