@@ -221,7 +221,8 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     key = ["hash", "light"]
     entries = entries.select(*key, "doc_id", "n", "place")
     typical = entries.groupBy(*key).agg(F.min(F.struct("place", "doc_id", "n")).alias("first"), F.count(F.lit(1)).alias("members"))
-    lists = stored(entries.join(typical.where("members > 1").drop("members"), key), "shingle-lists")
+    typical = stored(typical.where("members > 1").drop("members"), "typical-members")  # as a table, so that the join can split long lists
+    lists = stored(entries.join(typical, key), "shingle-lists")
 
     meets = lists.select(F.col("doc_id").alias("v"), "n", "place", "first").where(F.col("v") != F.col("first.doc_id"))
     meets = meets.where(_can_link(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place"), percent))
@@ -231,12 +232,14 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
     links = stored(_linked(pairs, whole, percent), "near-copies")
 
     found = connected_components(spark, links)
-    placed = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select(*key, "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"), F.col("first.doc_id").alias("first"))
+    placed = lists.withColumn("first", F.col("first.doc_id"))
+    placed = placed.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    placed = placed.join(found.select(F.col("node").alias("first"), F.col("component").alias("main")), "first", "left")
+    placed = placed.select(
+        *key, "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"), F.coalesce("main", "first").alias("main")
+    )
     sketches = sets.select("doc_id", "n", "sketch").distinct()
     placed = stored(placed.join(sketches, ["doc_id", "n"]), "placed-lists")
-    main = placed.where("doc_id = first").select(*key, F.col("component").alias("main")).distinct()
-    placed = placed.drop("first").join(main, key)
     apart = placed.where("component != main")
     others = placed.select(*key, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "sketch", "component")))
     meets = apart.join(others, key).where(
