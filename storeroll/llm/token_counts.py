@@ -51,7 +51,7 @@ class PreTokenLengths(dict):
 
     def __init__(self, frequent: dict[str, int], tokenizer: Tokenizer):
         super().__init__(frequent)
-        self._frequent, self._tokenizer = frequent, tokenizer
+        self._frequent, self.tokenizer = frequent, tokenizer
 
     def learn(self, pre_tokens: set[str]) -> None:
         """Encode those that are not known yet; start the cache anew when it is full."""
@@ -59,10 +59,21 @@ class PreTokenLengths(dict):
             self.clear()
             self.update(self._frequent)
         new = [x for x in pre_tokens if x not in self]
-        codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.update((text, len(code.ids)) for text, code in zip(new, codes, strict=True))
 
 
+_kept: dict[str, PreTokenLengths] = {}
+
+
+def worker_lengths(described: str, frequent: dict[str, int]) -> PreTokenLengths:
+    """What this worker process knows of the tokenizer, from earlier tasks too; only the latest tokenizer is kept."""
+    if described not in _kept:
+        _kept.clear()
+        _kept[described] = PreTokenLengths(frequent, Tokenizer.from_str(described))
+    return _kept[described]
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for every row of ``docs`` (doc_id, text).
 
@@ -88,16 +99,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        described, frequent = shared.value
-        tokenizer = Tokenizer.from_str(described)
-        lengths = PreTokenLengths(frequent, tokenizer)
+        lengths = worker_lengths(*shared.value)
         for batch in slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             counts = np.zeros(len(texts), np.int64)
             found: list[list[str]] = []
             for i, text in enumerate(texts.to_pylist()):
                 if any(token in text for token in added) or not (text.isascii() or RECENT.isdisjoint(text)):
-                    counts[i] = len(tokenizer.encode(text, add_special_tokens=False).ids)
+                    counts[i] = len(lengths.tokenizer.encode(text, add_special_tokens=False).ids)
                     found.append([])
                 else:
                     found.append(PRE_TOKEN.findall(text))
