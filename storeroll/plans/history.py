@@ -3,7 +3,8 @@
 ``catalog_version`` holds every version one below the other; ``run_at`` names
 the version. Filesets have one row per version, so windows over a fileset
 stay small, and what needs the order of the runs themselves only handles one
-row per run.
+row per run. Every task gets that short list of runs, as dealing the versions
+out by run would give each run's rows to a single task.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def catalog_history(spark: SparkSession, source_dir: str) -> DataFrame:
         "last_seen_at",
         F.lag("run_at").over(by_fileset).alias("earlier_run"),
         F.lag("deleted_at").over(by_fileset).isNotNull().alias("was_deleted"),
-    ).join(runs(versions), "run_at")
+    ).join(F.broadcast(runs(versions)), "run_at")
     revived = F.col("was_deleted") & (F.col("earlier_run") == F.col("previous_run"))
     outcome = (
         F.when(F.col("first_seen_at") == F.col("run_at"), "inserted")
@@ -59,7 +60,7 @@ def catalog_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """From when until when each fileset had which owner, group, size and deletion state."""
     versions = load_versions(spark, source_dir).withColumn("deleted", F.col("deleted_at").isNotNull())
-    known = versions.select("run_at", "fileset_id", *VALUES).join(runs(versions), "run_at")
+    known = versions.select("run_at", "fileset_id", *VALUES).join(F.broadcast(runs(versions)), "run_at")
     order = Window.partitionBy("fileset_id").orderBy("number")
     same = F.lag("number").over(order) == F.col("number") - 1
     for name in VALUES:

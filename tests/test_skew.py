@@ -9,14 +9,16 @@ everything else.
 
 from __future__ import annotations
 
+import io
 import random
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import pytest
 
-from storeroll.plans import analytics, diagnostics, graph, inventory
-from storeroll.schemas import SOURCE_SCHEMAS
+from storeroll.plans import analytics, diagnostics, graph, history, inventory
+from storeroll.schemas import CATALOG_VERSION, SOURCE_SCHEMAS
 from tests.oracle import compare
 from tests.test_oracle import sql_of
 
@@ -126,6 +128,23 @@ def test_inventory_under_skew(spark, skewed_dir, few_partitions):
     assert found == inventory_rows(made_up_tables())
 
 
+def plan_of(df):
+    """The physical plan as text, from the last step to the first."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_totals_under_skew(spark, skewed_dir, few_partitions):
     records = inventory_rows(made_up_tables())
     owners, projects, groups = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0]), defaultdict(list)
@@ -151,3 +170,9 @@ def test_components_under_skew(spark, skewed_dir):
         assert all(r["component_size"] == len(by_component[r["component_id"]]) for r in rows if r["component_id"] == component)
     # file 7 is listed by a third of the entries, so fileset 1 shares with many filesets
     assert any(1 in members and len(members) > 50 for members in by_component.values())
+
+
+@pytest.mark.parametrize("job", [history.catalog_history, history.catalog_timeline])
+def test_versions_are_not_dealt_out_by_run(spark, tmp_path, no_small_tables, job):
+    spark.createDataFrame([], CATALOG_VERSION).write.parquet(str(tmp_path / "catalog_version.parquet"))
+    assert "SortMergeJoin" not in plan_of(job(spark, str(tmp_path)))
