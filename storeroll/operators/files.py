@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from storeroll.functions.nested import ordered_collect
 from storeroll.schemas import SOURCE_FILES
 
+RUN_BITS = 12
+
+
 def zero_bytes():
     """A decimal(38,0) zero, the byte total of a fileset without sized files."""
     return F.lit(0).cast("decimal(38,0)")
@@ -69,14 +72,24 @@ def file_totals(members: DataFrame) -> DataFrame:
 
 
 def file_rollup(members: DataFrame) -> DataFrame:
-    """file_totals plus the ``source_files`` list {name, client_path} in file-id order."""
-    return members.groupBy("fileset_id").agg(
-        F.count(F.lit(1)).alias("source_file_count"),
-        summed_bytes(F.col("size_bytes")).alias("total_bytes"),
+    """file_totals plus the ``source_files`` list {name, client_path} in file-id order.
+
+    Files are first listed in runs of neighbouring ids. A run holds at most
+    2^RUN_BITS files, and Spark keeps its finished list in one compact block.
+    So collecting a very large import takes far less memory than collecting its files one by one.
+    """
+    runs = members.groupBy("fileset_id", F.shiftright("originalfile_id", RUN_BITS).alias("run")).agg(
+        F.count(F.lit(1)).alias("n"),
+        summed_bytes(F.col("size_bytes")).alias("bytes"),
         ordered_collect(
             [F.col("originalfile_id")],
             [("name", F.col("original_name")), ("client_path", F.col("client_path"))],
         )
         .cast(SOURCE_FILES)
-        .alias("source_files"),
+        .alias("files"),
+    )
+    return runs.groupBy("fileset_id").agg(
+        F.sum("n").alias("source_file_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.flatten(ordered_collect([F.col("run")], [("files", F.col("files"))])["files"]).alias("source_files"),
     )

@@ -17,6 +17,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from storeroll.operators.files import file_rollup
 from storeroll.plans import analytics, diagnostics, graph, history, inventory
 from storeroll.schemas import CATALOG_VERSION, SOURCE_SCHEMAS
 from tests.oracle import compare
@@ -145,6 +146,21 @@ def no_small_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_file_lists_are_joined_last_and_unsorted(spark, skewed_dir, no_small_tables):
+    joins = [line for line in plan_of(inventory.fileset_inventory(spark, skewed_dir)).splitlines() if "Join" in line]
+    assert "ShuffledHashJoin" in joins[0] and "LeftOuter" in joins[0]
+
+
+def test_file_list_keeps_its_order_across_runs(spark):
+    ids = [-5000, -1, 0, 1, 4095, 4096, 9000, 10**12]
+    members = spark.createDataFrame(
+        [(1, i, f"/{i}", str(i), 1) for i in reversed(ids)] + [(2, 4096, None, None, None)],
+        "fileset_id bigint, originalfile_id bigint, client_path string, original_name string, size_bytes bigint",
+    )
+    found = {r.fileset_id: (r.source_file_count, r.total_bytes, [tuple(x) for x in r.source_files]) for r in file_rollup(members).collect()}
+    assert found == {1: (8, 8, [(str(i), f"/{i}") for i in ids]), 2: (1, 0, [(None, None)])}
+
+
 def test_totals_under_skew(spark, skewed_dir, few_partitions):
     records = inventory_rows(made_up_tables())
     owners, projects, groups = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0]), defaultdict(list)
