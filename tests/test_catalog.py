@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from storeroll.operators import merge
+from storeroll.operators import files, merge
 from storeroll.plans import catalog
 from storeroll.plans.inventory import build_inventory
-from storeroll.schemas import CATALOG, CATALOG_COLUMNS
+from storeroll.schemas import CATALOG, CATALOG_COLUMNS, SOURCE_FILES
 from storeroll.sources.catalog_store import CatalogStore
 from storeroll.sources.tables import load_sources
 from tests.fixtures import golden_sources
@@ -166,3 +167,23 @@ def test_failed_write_keeps_published_version(spark, tmp_path):
     assert store.latest() == first
     assert sorted(map(str, store.read().collect())) == before
     assert store.publish(store.read()) == first + 2
+
+
+def test_digests_tell_file_lists_apart(spark):
+    """Equal lists have equal digests; another order, a null in another place or a missing file changes them."""
+    a, b = ("a.tif", None), (None, "a.tif")
+    lists = [[a, b], [b, a], [a, a], [a], [b], [], None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lists * 2)], T.StructType().add("i", T.IntegerType()).add("source_files", SOURCE_FILES))
+    found = [r[0] for r in rows.orderBy("i").select(files.list_digest(F.col("source_files"))).collect()]
+    assert found[: len(lists)] == found[len(lists) :]
+    assert len(set(found)) == len(lists)
+    assert found[-1] is None
+
+
+def test_changes_are_found_without_building_file_lists(spark):
+    """The list of a very large import would not fit into a task that also compares it."""
+    src = golden_sources(spark)
+    digests = build_inventory(src, source_files="digest")
+    whole = build_inventory(src).withColumn("source_files", files.list_digest(F.col("source_files")))
+    assert sorted(map(str, digests.collect())) == sorted(map(str, whole.collect()))
+    assert "client_path" not in str(digests.schema["source_files"].dataType)
