@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from storeroll.operators import files, merge
 from storeroll.plans import catalog
 from storeroll.plans.inventory import build_inventory
-from storeroll.schemas import CATALOG, CATALOG_COLUMNS, SOURCE_FILES
+from storeroll.schemas import CATALOG, CATALOG_COLUMNS, INVENTORY, SOURCE_FILES
 from storeroll.sources.catalog_store import CatalogStore
 from storeroll.sources.tables import load_sources
 from tests.fixtures import golden_sources
@@ -187,3 +187,12 @@ def test_changes_are_found_without_building_file_lists(spark):
     whole = build_inventory(src).withColumn("source_files", files.list_digest(F.col("source_files")))
     assert sorted(map(str, digests.collect())) == sorted(map(str, whole.collect()))
     assert "client_path" not in str(digests.schema["source_files"].dataType)
+
+
+def test_merge_does_not_sort_file_lists(spark, capsys):
+    """A sort would copy the list of a very large import."""
+    inventory = spark.createDataFrame(build_inventory(golden_sources(spark)).collect(), INVENTORY)
+    merge.merge_catalog(inventory, prior_catalog(spark, inventory), T1).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan.replace("SortMergeJoin", "Sort")
