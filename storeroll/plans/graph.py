@@ -14,9 +14,15 @@ def sharing_edges(src: SourceTables) -> DataFrame:
     """One edge (u, v) from each other holder of a shared file to its smallest holder.
 
     A file held by k filesets gives k - 1 edges (a star), never the k^2
-    pairs, which keeps a file held by very many filesets cheap.
+    pairs, which keeps a file held by very many filesets cheap. Most files
+    are listed by one fileset only, and their entries are left out before any
+    join has to sort them.
     """
-    holders = existing_members(src).select("originalfile_id", "fileset_id")
+    entries = src.filesetentry
+    listed = entries.groupBy("originalfile").agg(F.min("fileset").alias("first"), F.max("fileset").alias("last"))
+    shared = listed.where("first < last").select("originalfile").hint("shuffle_hash")
+    tables = {"filesetentry": entries.join(shared, "originalfile", "left_semi"), "originalfile": src.originalfile, "fileset": src.fileset}
+    holders = existing_members(SourceTables.from_frames(tables)).select("originalfile_id", "fileset_id")
     smallest = holders.groupBy("originalfile_id").agg(F.min("fileset_id").alias("v"))
     return (
         holders.join(smallest, "originalfile_id")

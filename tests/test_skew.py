@@ -20,6 +20,7 @@ import pytest
 from storeroll.operators.files import file_rollup
 from storeroll.plans import analytics, diagnostics, graph, history, inventory
 from storeroll.schemas import CATALOG_VERSION, SOURCE_SCHEMAS
+from storeroll.sources.tables import load_sources
 from tests.oracle import compare
 from tests.test_oracle import sql_of
 
@@ -151,6 +152,12 @@ def test_file_lists_are_joined_last_and_unsorted(spark, skewed_dir, no_small_tab
     assert "ShuffledHashJoin" in joins[0] and "LeftOuter" in joins[0]
 
 
+def test_only_shared_files_tie_filesets(spark, skewed_dir, no_small_tables):
+    """Entries of files that one fileset lists are left out before a join sorts them."""
+    plan = plan_of(graph.sharing_edges(load_sources(spark, skewed_dir)))
+    assert [line for line in plan.splitlines() if "ShuffledHashJoin [originalfile#" in line and "LeftSemi" in line]
+
+
 def test_file_list_keeps_its_order_across_runs(spark):
     ids = [-5000, -1, 0, 1, 4095, 4096, 9000, 10**12]
     members = spark.createDataFrame(
